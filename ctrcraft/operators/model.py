@@ -37,16 +37,15 @@ def vector_indices(vec_col: str) -> F.Column:
     """Positions of the non-zero entries of a vector column, as ``array<int>``.
 
     The vector is written as JSON by Spark (its storage struct) and read back, which
-    keeps the work in the JVM.
+    keeps the work in the JVM. Positions and values are paired with ``zip_with`` so no
+    lambda refers back to the parsed vector.
     """
     j = F.to_json(F.struct(F.col(vec_col).alias("v")))
-    parsed = F.from_json(j, "v struct<type:int,size:int,indices:array<int>,values:array<double>>")
-    v = parsed["v"]
-    dense_idx = F.filter(F.sequence(F.lit(0), F.greatest(F.size(v["values"]) - 1, F.lit(0))),
-                         lambda i: F.get(v["values"], i) != 0)
-    sparse_idx = F.filter(F.coalesce(v["indices"], F.array().cast("array<int>")),
-                          lambda i, k: F.get(v["values"], k) != 0)
-    return F.when(v["type"] == 0, sparse_idx).otherwise(F.when(F.size(v["values"]) > 0, dense_idx).otherwise(F.array().cast("array<int>")))
+    v = F.from_json(j, "v struct<type:int,size:int,indices:array<int>,values:array<double>>")["v"]
+    sparse = F.zip_with(v["indices"], v["values"], lambda i, x: F.struct(i.alias("i"), x.alias("x")))
+    dense = F.transform(v["values"], lambda x, i: F.struct(i.alias("i"), x.alias("x")))
+    pairs = F.when(v["type"] == 0, sparse).otherwise(dense)
+    return F.transform(F.filter(pairs, lambda p: p["x"] != 0), lambda p: p["i"])
 
 
 def fit_logistic(train: DataFrame, features: str = "features", label: str = "label") -> LogisticRegressionModel:

@@ -34,9 +34,9 @@ def running_totals(
 
     Rows are ordered within each group by ``order_cols``, which must make the order
     total. ``block_key`` is a numeric column that never decreases along that order.
-    The small table of block bounds (one row per group) is checkpointed to the shared
-    folder, so every later use, and any recomputation after a lost executor, sees the
-    same block of each row.
+    The input and the small table of block bounds (one row per group) are checkpointed
+    to the shared folder, so every later use, and any recomputation after a lost
+    executor, sees the same rows and the same block of each row.
     """
     ensure_checkpoint_dir(df.sparkSession)
     fractions = [i / blocks for i in range(1, blocks)]
@@ -44,6 +44,9 @@ def running_totals(
     keyed = df.withColumn("_bk", block_key.cast("double"))
     if not group_cols:
         keyed = keyed.withColumn("_one", F.lit(1))
+    # The input is read by three branches (bounds, block totals, local sums): materialise
+    # it once in the shared folder instead of recomputing its lineage three times.
+    keyed = keyed.checkpoint(eager=True)
     bounds = (
         keyed.groupBy(*keys)
         .agg(F.percentile_approx("_bk", fractions, BOUND_ACCURACY).alias("_bounds"))

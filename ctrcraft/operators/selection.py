@@ -30,7 +30,8 @@ def chi_square(ids: DataFrame, group_cols: list[str] = ["dt"]) -> DataFrame:
     P, Q, a, b = (F.col(c).cast("double") for c in ("P", "Q", "a", "b"))
     n = P + Q
     den = (a + b) * (n - a - b) * P * Q
-    stat = F.when(den == 0, F.lit(0.0)).otherwise(n * F.pow(a * Q - b * P, 2) / den)
+    diff = a * Q - b * P
+    stat = F.when(den == 0, F.lit(0.0)).otherwise(n * (diff * diff) / den)
     return j.select(*group_cols, "id", F.col("a").cast("bigint").alias("a"), F.col("b").cast("bigint").alias("b"), stat.alias("statistic"))
 
 
@@ -49,10 +50,14 @@ def cap_per_class(samples: DataFrame, cap: int) -> DataFrame:
 
     The order position of every sample within its label comes from distributed running
     counts, so a label with billions of rows is ranked by many tasks instead of one;
-    the rows kept are exactly the first ``cap`` of each label.
+    the rows kept are exactly the first ``cap`` of each label. When no label exceeds the
+    cap (known from one count per label), every sample is kept without ranking.
     """
     h = split_hash(F.col("sample_id"))
-    keyed = samples.select("sample_id", "label", h.alias("_h"), F.lit(1).alias("_one"))
+    keyed = samples.select("sample_id", "label", h.alias("_h"), F.lit(1).alias("_one")).checkpoint(eager=True)
+    sizes = [r["n"] for r in keyed.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()]
+    if all(n <= cap for n in sizes):
+        return keyed.select("sample_id", "label")
     block_key = F.conv(F.substring(F.col("_h"), 1, 13), 16, 10).cast("double")
     ranked = running_totals(keyed, ["label"], ["_h", "sample_id"], block_key, ["_one"])
     return ranked.where(F.col("_one_upto") <= cap).select("sample_id", "label")

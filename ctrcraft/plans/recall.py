@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ctrcraft.operators import recall as R
 from ctrcraft.operators.messages import card_item_records, tag_card_messages, user_tag_messages
 from ctrcraft.schema import CARDS_PER_TAG, ITEMS_PER_CARD, TAGS_PER_USER
-from ctrcraft.sinks.store import mark_done, merge_outbox, read_outbox, write_text
+from ctrcraft.sinks.store import mark_done, merge_outbox, read_outbox, write_text_days
 from ctrcraft.sources.tables import latest_day, read_table
 from ctrcraft.sources.workspace import workspace
 
@@ -73,36 +73,43 @@ def user_item_candidates(profile: DataFrame, candidates: DataFrame, members: Dat
 # ---------------------------------------------------------------- daily jobs
 
 
-def user_tag_recall_job(spark: SparkSession, profile: DataFrame, day: str, outbox_root: str, progress_root: str | None = None) -> DataFrame:
-    """Recall each user's top three style tags for ``day`` and upsert u2p messages into the outbox.
+def _days(day_or_days) -> list[str]:
+    return [day_or_days] if isinstance(day_or_days, str) else list(day_or_days)
 
-    Returns (uid, value). The outbox is keyed by (dt, 'u2p', uid), so a rerun replaces
-    rather than repeats a message.
+
+def user_tag_recall_job(spark: SparkSession, profile: DataFrame, days, outbox_root: str, progress_root: str | None = None) -> DataFrame:
+    """Recall each user's top three style tags for one day (or a list of days) and upsert u2p messages.
+
+    Returns (dt, uid, value). The outbox is keyed by (dt, 'u2p', uid), so a rerun
+    replaces rather than repeats a message. Several days run as one Spark job.
     """
-    rows = profile.where(F.col("dt") == day)
-    msgs = user_tag_messages(R.user_top_tags(rows, TAGS_PER_USER, "style")).select("uid", "value")
-    merge_outbox(spark, outbox_root, msgs.select(F.col("uid").alias("key"), "value"), day, "u2p")
+    days = _days(days)
+    rows = profile.where(F.col("dt").isin(days))
+    msgs = user_tag_messages(R.user_top_tags(rows, TAGS_PER_USER, "style"))
+    merge_outbox(spark, outbox_root, msgs.select("dt", F.col("uid").alias("key"), "value"), "u2p", days)
     if progress_root:
-        mark_done(spark, progress_root, "user_tag_recall", day)
+        mark_done(spark, progress_root, "user_tag_recall", days)
     return msgs
 
 
-def tag_card_recall_job(spark: SparkSession, candidates: DataFrame, day: str, outbox_root: str, progress_root: str | None = None) -> DataFrame:
-    """Recall each tag's ten best cards for ``day`` and upsert p2c messages into the outbox."""
-    rows = candidates.where(F.col("dt") == day)
-    msgs = tag_card_messages(R.tag_top_cards(rows, CARDS_PER_TAG, "style")).select("profile", "value")
-    merge_outbox(spark, outbox_root, msgs.select(F.col("profile").alias("key"), "value"), day, "p2c")
+def tag_card_recall_job(spark: SparkSession, candidates: DataFrame, days, outbox_root: str, progress_root: str | None = None) -> DataFrame:
+    """Recall each tag's ten best cards for one day (or a list of days) and upsert p2c messages."""
+    days = _days(days)
+    rows = candidates.where(F.col("dt").isin(days))
+    msgs = tag_card_messages(R.tag_top_cards(rows, CARDS_PER_TAG, "style"))
+    merge_outbox(spark, outbox_root, msgs.select("dt", F.col("profile").alias("key"), "value"), "p2c", days)
     if progress_root:
-        mark_done(spark, progress_root, "tag_card_recall", day)
+        mark_done(spark, progress_root, "tag_card_recall", days)
     return msgs
 
 
-def card_item_recall_job(spark: SparkSession, members: DataFrame, ranks: DataFrame, day: str, out_root: str) -> DataFrame:
-    """Recall each card's fifty best items for ``day`` and write them as JSON lines under ``out_root/dt=day``."""
-    m = members.where(F.col("dt") == day)
-    r = ranks.where(F.col("dt") == day)
-    recs = card_item_records(card_top_items(m, r)).select("cid", "value")
-    write_text(recs, f"{out_root}/dt={day}")
+def card_item_recall_job(spark: SparkSession, members: DataFrame, ranks: DataFrame, days, out_root: str) -> DataFrame:
+    """Recall each card's fifty best items and write them as JSON lines under ``out_root/dt=<day>``."""
+    days = _days(days)
+    m = members.where(F.col("dt").isin(days))
+    r = ranks.where(F.col("dt").isin(days))
+    recs = card_item_records(card_top_items(m, r))
+    write_text_days(recs, out_root, days)
     return recs
 
 

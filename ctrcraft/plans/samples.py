@@ -9,7 +9,7 @@ from ctrcraft.operators import samples as S
 from ctrcraft.operators.model import vector_indices
 from ctrcraft.operators.selection import cap_per_class
 from ctrcraft.schema import CLASS_CAP
-from ctrcraft.sinks.store import done_days, mark_done, read_stored, write_day, write_text
+from ctrcraft.sinks.store import done_days, mark_done, read_stored, write_days, write_text_days
 from ctrcraft.sources.tables import days, latest_day, read_table
 from ctrcraft.sources.workspace import workspace
 
@@ -21,36 +21,42 @@ def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
-def sample_libsvm_export_job(spark: SparkSession, samples: DataFrame, day: str, out_root: str) -> DataFrame:
-    """Export one day of samples as LIBSVM lines.
+def export_days(spark: SparkSession, samples: DataFrame, days: list[str], out_root: str) -> None:
+    """Export the listed days of samples as LIBSVM lines in one Spark job per output.
 
-    Writes, in this order: the day's quarantine (``out_root/quarantine``), the text lines
-    (``out_root/libsvm/dt=day``: one line per accepted sample, nothing else) and a
-    Parquet copy of (sample_id, label, line) (``out_root/lines``). Each write replaces
-    the whole day. Returns the day's (sample_id, label, line) rows.
+    Writes, in this order, each replacing exactly the listed days: the quarantine
+    (``out_root/quarantine``), a Parquet copy of (sample_id, label, line)
+    (``out_root/lines``) and the text lines (``out_root/libsvm/dt=<day>``: one line per
+    accepted sample, nothing else). The text is written from the stored copy, so the two
+    always agree.
     """
-    rows = samples.where(F.col("dt") == day)
-    write_day(S.quarantine(rows).drop("dt"), f"{out_root}/quarantine", day)
-    lines = S.libsvm_lines(S.sample_ids(rows)).select("sample_id", "label", "line")
-    write_day(lines, f"{out_root}/lines", day)
-    stored = read_stored(spark, f"{out_root}/lines", _schema(spark, EXPORT_SCHEMA)).where(F.col("dt") == day)
-    write_text(stored, f"{out_root}/libsvm/dt={day}", "line")
-    return stored.select("sample_id", "label", "line")
+    rows = samples.where(F.col("dt").isin(list(days)))
+    write_days(S.quarantine(rows), f"{out_root}/quarantine", days)
+    write_days(S.libsvm_lines(S.sample_ids(rows)).select("dt", "sample_id", "label", "line"), f"{out_root}/lines", days)
+    stored = read_stored(spark, f"{out_root}/lines", _schema(spark, EXPORT_SCHEMA)).where(F.col("dt").isin(list(days)))
+    write_text_days(stored, f"{out_root}/libsvm", days, "line")
+
+
+def sample_libsvm_export_job(spark: SparkSession, samples: DataFrame, day: str, out_root: str) -> DataFrame:
+    """Export one day of samples as LIBSVM lines; returns the day's (sample_id, label, line)."""
+    export_days(spark, samples, [day], out_root)
+    stored = read_stored(spark, f"{out_root}/lines", _schema(spark, EXPORT_SCHEMA))
+    return stored.where(F.col("dt") == day).select("sample_id", "label", "line")
 
 
 def export_backfill(spark: SparkSession, samples: DataFrame, out_root: str, progress_root: str, only_days: list[str] | None = None) -> DataFrame:
-    """Export every day (or ``only_days``) that is not yet marked finished; returns all exported rows.
+    """Export every day (or ``only_days``) not yet marked finished; returns all exported rows.
 
-    A day is marked finished only after all its files are written, so a run stopped
-    within a day leaves it unmarked and the next run replaces it whole; finished days
-    are skipped.
+    Pending days are exported together and marked finished only after all their files
+    are committed, so a run stopped within a day leaves it unmarked and the next run
+    replaces it whole; finished days are skipped.
     """
     finished = done_days(spark, progress_root, "sample_export")
-    for day in only_days if only_days is not None else days(samples):
-        if day in finished:
-            continue
-        sample_libsvm_export_job(spark, samples, day, out_root)
-        mark_done(spark, progress_root, "sample_export", day)
+    wanted = only_days if only_days is not None else days(samples)
+    pending = [d for d in wanted if d not in finished]
+    if pending:
+        export_days(spark, samples, pending, out_root)
+        mark_done(spark, progress_root, "sample_export", pending)
     return read_stored(spark, f"{out_root}/lines", _schema(spark, EXPORT_SCHEMA)).select("dt", "sample_id", "label", "line")
 
 

@@ -1,9 +1,10 @@
 """Stored outputs: day partitions, completion markers, text files and the message outbox.
 
 All locations are folders the caller passes in (normally under the shared
-checkpoint folder). Writes go through Spark's file commit protocol, so a task
-lost mid-write is retried and a job that fails leaves no committed partial
-output in place of a finished one; restarts rewrite a day whole.
+checkpoint folder). Writes go through Spark's file commit protocol: a task lost
+mid-write is retried, and partitions are swapped in only when the job commits.
+A day is marked finished only after all of its outputs are committed, so a
+restarted run redoes unfinished days whole and skips finished ones.
 """
 
 from __future__ import annotations
@@ -30,8 +31,31 @@ def write_day(df: DataFrame, table_root: str, day: str) -> None:
     out.write.mode("overwrite").parquet(day_path(table_root, day))
 
 
+def write_days(df: DataFrame, table_root: str, days: list[str], fmt: str = "parquet") -> None:
+    """Replace the partitions ``dt=d`` for every d in ``days`` with the rows of ``df`` (which has ``dt``).
+
+    One job writes all days (dynamic partition overwrite replaces exactly the days that
+    receive rows); a listed day without rows is then cleared by an empty static overwrite,
+    so every listed day ends up holding exactly its rows. Other days are untouched.
+    """
+    rows = df.where(F.col("dt").isin(list(days)))
+    (
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dt").format(fmt).save(table_root)
+    )
+    try:
+        probe = rows.sparkSession.read.format("text").load(table_root) if fmt == "text" else rows.sparkSession.read.parquet(table_root)
+        written = {str(r[0]) for r in probe.where(F.col("dt").cast("string").isin(list(days))).select(F.col("dt").cast("string")).distinct().collect()}
+    except AnalysisException:
+        written = set()
+    empty = rows.where(F.lit(False)).drop("dt")
+    for d in days:
+        if d not in written:
+            empty.write.mode("overwrite").format(fmt).save(day_path(table_root, d))
+
+
 def read_stored(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
-    """All stored days of a table written by :func:`write_day`, with ``dt`` as a string.
+    """All stored days of a table written by :func:`write_day` / :func:`write_days`, ``dt`` as a string.
 
     ``schema`` is the stored schema without ``dt``.
     """
@@ -47,20 +71,28 @@ def write_text(lines: DataFrame, path: str, column: str = "value") -> None:
     lines.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
 
 
+def write_text_days(lines: DataFrame, root: str, days: list[str], column: str = "value") -> None:
+    """Write ``column`` as text lines under ``root/dt=<day>`` for every listed day, replacing those days."""
+    write_days(lines.select("dt", F.col(column).alias("value")), root, days, fmt="text")
+
+
 # ---------------------------------------------------------------- progress markers
 
-def mark_done(spark: SparkSession, progress_root: str, job: str, day: str) -> None:
-    """Record that ``job`` finished ``day``; written only after the day's outputs."""
+def mark_done(spark: SparkSession, progress_root: str, job: str, days: list[str] | str) -> None:
+    """Record that ``job`` finished ``days``; call only after those days' outputs are committed."""
+    days = [days] if isinstance(days, str) else list(days)
+    if not days:
+        return
     now = _dt.datetime.now(_dt.timezone.utc).isoformat()
-    spark.createDataFrame([(day, now)], "day string, finished_at string").write.mode("overwrite").parquet(
-        f"{progress_root}/job={job}/d={day}"
+    spark.createDataFrame([(d, now) for d in days], "day string, finished_at string").coalesce(1).write.mode("append").parquet(
+        f"{progress_root}/{job}"
     )
 
 
 def done_days(spark: SparkSession, progress_root: str, job: str) -> set[str]:
     """Days ``job`` has finished (one small row per day)."""
     try:
-        rows = spark.read.parquet(f"{progress_root}/job={job}").select("day").distinct().collect()
+        rows = spark.read.parquet(f"{progress_root}/{job}").select("day").distinct().collect()
     except AnalysisException:
         return set()
     return {r["day"] for r in rows}
@@ -83,23 +115,34 @@ def read_outbox(spark: SparkSession, outbox_root: str) -> DataFrame:
     return df.select("dt", "mtype", "key", "value")
 
 
-def _outbox_part(outbox_root: str, day: str, mtype: str) -> str:
-    return f"{outbox_root}/dt={day}/mtype={mtype}"
-
-
-def merge_outbox(spark: SparkSession, outbox_root: str, batch: DataFrame, day: str, mtype: str) -> None:
-    """Upsert a batch of (key, value) messages of one day and type into the outbox.
+def merge_outbox(spark: SparkSession, outbox_root: str, batch: DataFrame, mtype: str, days: list[str], whole_days: bool = False) -> None:
+    """Upsert a batch of (dt, key, value) messages of type ``mtype`` for ``days`` into the outbox.
 
-    A batch row replaces any stored row with the same (dt, mtype, key); other stored
-    rows stay. Re-merging the same batch changes nothing. The merged partition is
-    checkpointed to the shared folder before it replaces the stored one, so the write
-    never reads the files it overwrites.
+    A batch row replaces any stored row with the same (dt, mtype, key); other stored rows
+    stay, so re-merging the same batch changes nothing. With ``whole_days`` the batch is
+    a complete day's messages and replaces that day's messages of this type outright (a
+    redone day then drops keys it no longer produces). The merged partitions are
+    checkpointed to the shared folder and swapped in by one dynamic-overwrite job, so the
+    write never reads the files it replaces; listed days without messages are cleared
+    only with ``whole_days``.
     """
-    path = _outbox_part(outbox_root, day, mtype)
-    fresh = batch.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
-    try:
-        stored = spark.read.schema(OUTBOX_SCHEMA).parquet(path)
-        merged = stored.join(fresh.select("key"), "key", "left_anti").unionByName(fresh)
-    except AnalysisException:
+    days = list(days)
+    fresh = batch.select(
+        F.col("dt").cast("string").alias("dt"), F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    ).where(F.col("dt").isin(days))
+    if whole_days:
         merged = fresh
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    else:
+        stored = read_outbox(spark, outbox_root).where((F.col("mtype") == mtype) & F.col("dt").isin(days)).select("dt", "key", "value")
+        merged = stored.join(fresh.select("dt", "key"), ["dt", "key"], "left_anti").unionByName(fresh)
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.withColumn("mtype", F.lit(mtype)).select("key", "value", "dt", "mtype").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "mtype").parquet(outbox_root)
+    )
+    if whole_days:
+        present = {r["dt"] for r in merged.select("dt").distinct().collect()}
+        empty = spark.createDataFrame([], OUTBOX_SCHEMA)
+        for d in days:
+            if d not in present:
+                empty.write.mode("overwrite").parquet(f"{outbox_root}/dt={d}/mtype={mtype}")
