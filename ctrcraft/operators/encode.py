@@ -61,8 +61,9 @@ def encode_cells(
     names = list(cells)
     ids = latest_ids(dictionary)
     if allow is not None:
-        ids = ids.join(broadcast_if_small(allow.select("id").distinct()), "id", "left_semi")
-    ids = broadcast_if_small(ids.select("dt", F.col("feature").alias("_tok"), F.col("id").alias("_id")))
+        ids = ids.join(broadcast_if_small(allow.select("id").distinct(), bound_by=allow), "id", "left_semi")
+    # One row per (dt, feature) is at most one per stored dictionary row.
+    ids = broadcast_if_small(ids.select("dt", F.col("feature").alias("_tok"), F.col("id").alias("_id")), bound_by=dictionary)
 
     def tag(i: int):
         return lambda t, p: F.struct(F.lit(i).alias("c"), p.alias("p"), t.alias("t"))

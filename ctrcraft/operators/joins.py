@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count is an action on the lookup side only. Beyond the bound the join stays a
-    shuffle join, which adaptive execution may still turn into a broadcast from the
-    measured size.
+    The count is an action on the lookup side only. ``bound_by`` is a cheaper input
+    with at least as many rows as ``df`` (for example the stored rows ``df`` aggregates);
+    counting it instead proves the same bound, and Parquet answers such a count from
+    file footers. Beyond the bound the join stays a shuffle join, which adaptive
+    execution may still turn into a broadcast from the measured size.
     """
-    n = df.limit(max_rows + 1).count()
+    probe = bound_by if bound_by is not None else df
+    n = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
