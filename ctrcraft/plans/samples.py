@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrcraft.operators import samples as S
+from ctrcraft.operators.encode import latest_ids
 from ctrcraft.operators.model import vector_indices
 from ctrcraft.operators.selection import cap_per_class
 from ctrcraft.schema import CLASS_CAP
@@ -137,3 +138,28 @@ def libsvm_read_back_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], "label double, size int, indices array<int>")
     return read_libsvm(spark, paths, max(width, 1))
+
+
+def click_rate_by_card_type(samples: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(dt, card_type, impressions, clicks, ctr): observed click rate per day and card type.
+
+    Each accepted sample's ``typeid`` cell holds the dictionary ids of its card's type
+    tokens; they are decoded with the same day's dictionary (largest id per feature, so
+    an id maps back to the token that encoding used). A sample counts once per distinct
+    type token; ids with no token are reported as 'unknown'.
+    """
+    acc = S.accepted_samples(samples).select("dt", "sample_id", F.col("label").cast("int").alias("label"), "typeid")
+    typed = acc.select(
+        "dt", "sample_id", "label", F.explode_outer(F.array_distinct(S.cell_ids(F.col("typeid")))).alias("id")
+    )
+    tokens = latest_ids(dictionary).select("dt", "id", F.col("feature").alias("card_type"))
+    j = typed.join(tokens, ["dt", "id"], "left").select(
+        "dt", "sample_id", "label", F.coalesce("card_type", F.lit("unknown")).alias("card_type")
+    ).distinct()
+    g = j.groupBy("dt", "card_type").agg(F.count(F.lit(1)).alias("impressions"), F.sum("label").cast("bigint").alias("clicks"))
+    return g.select("dt", "card_type", "impressions", "clicks", (F.col("clicks") / F.col("impressions")).alias("ctr"))
+
+
+def click_rate_by_card_type_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click rate per day and decoded card type token, over every accepted sample."""
+    return click_rate_by_card_type(read_table(spark, tables_dir, "ctr_samples"), read_table(spark, tables_dir, "feature_code"))
