@@ -57,7 +57,7 @@ def queue_message_publish_query(spark: SparkSession, tables_dir: str) -> DataFra
     cands = read_table(spark, tables_dir, "tag_card_candidates")
     raw = read_table(spark, tables_dir, "card_feature_raw")
     root = f"{ws}/publish"
-    R.user_tag_recall_job(spark, profile, days(profile), f"{root}/outbox")
-    R.tag_card_recall_job(spark, cands, days(cands), f"{root}/outbox")
+    R.user_tag_recall_job(spark, profile, days(profile), f"{root}/outbox", store_root=root)
+    R.tag_card_recall_job(spark, cands, days(cands), f"{root}/outbox", store_root=root)
     E.card_feature_encode_job(spark, raw, read_table(spark, tables_dir, "feature_code"), days(raw), root)
     return publish_outbox(spark, f"{root}/outbox", f"{root}/spool", f"{root}/progress")

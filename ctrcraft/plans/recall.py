@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ctrcraft.operators import recall as R
 from ctrcraft.operators.messages import card_item_records, tag_card_messages, user_tag_messages
 from ctrcraft.schema import CARDS_PER_TAG, ITEMS_PER_CARD, TAGS_PER_USER
-from ctrcraft.sinks.store import mark_done, merge_outbox, read_outbox, write_text_days
+from ctrcraft.sinks.store import mark_done, merge_outbox, read_outbox, read_stored, write_days, write_text_days
 from ctrcraft.sources.tables import latest_day, read_table
 from ctrcraft.sources.workspace import workspace
 
@@ -77,26 +77,43 @@ def _days(day_or_days) -> list[str]:
     return [day_or_days] if isinstance(day_or_days, str) else list(day_or_days)
 
 
-def user_tag_recall_job(spark: SparkSession, profile: DataFrame, days, outbox_root: str, progress_root: str | None = None) -> DataFrame:
+def user_tag_recall_job(
+    spark: SparkSession, profile: DataFrame, days, outbox_root: str, progress_root: str | None = None, store_root: str | None = None
+) -> DataFrame:
     """Recall each user's top three style tags for one day (or a list of days) and upsert u2p messages.
 
-    Returns (dt, uid, value). The outbox is keyed by (dt, 'u2p', uid), so a rerun
-    replaces rather than repeats a message. Several days run as one Spark job.
+    The ranked rows are stored first (``store_root/user_top_tags``, replacing those days)
+    and the messages are built from the stored rows. Returns (dt, uid, value). The outbox
+    is keyed by (dt, 'u2p', uid), so a rerun replaces rather than repeats a message.
+    Several days run as one Spark job.
     """
     days = _days(days)
     rows = profile.where(F.col("dt").isin(days))
-    msgs = user_tag_messages(R.user_top_tags(rows, TAGS_PER_USER, "style"))
+    ranked = R.user_top_tags(rows, TAGS_PER_USER, "style")
+    if store_root:
+        write_days(ranked, f"{store_root}/user_top_tags", days)
+        ranked = read_stored(spark, f"{store_root}/user_top_tags", ranked.drop("dt").schema).where(F.col("dt").isin(days))
+    msgs = user_tag_messages(ranked)
     merge_outbox(spark, outbox_root, msgs.select("dt", F.col("uid").alias("key"), "value"), "u2p", days)
     if progress_root:
         mark_done(spark, progress_root, "user_tag_recall", days)
     return msgs
 
 
-def tag_card_recall_job(spark: SparkSession, candidates: DataFrame, days, outbox_root: str, progress_root: str | None = None) -> DataFrame:
-    """Recall each tag's ten best cards for one day (or a list of days) and upsert p2c messages."""
+def tag_card_recall_job(
+    spark: SparkSession, candidates: DataFrame, days, outbox_root: str, progress_root: str | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Recall each tag's ten best cards for one day (or a list of days) and upsert p2c messages.
+
+    As :func:`user_tag_recall_job`: ranked rows stored first (``store_root/tag_top_cards``).
+    """
     days = _days(days)
     rows = candidates.where(F.col("dt").isin(days))
-    msgs = tag_card_messages(R.tag_top_cards(rows, CARDS_PER_TAG, "style"))
+    ranked = R.tag_top_cards(rows, CARDS_PER_TAG, "style")
+    if store_root:
+        write_days(ranked, f"{store_root}/tag_top_cards", days)
+        ranked = read_stored(spark, f"{store_root}/tag_top_cards", ranked.drop("dt").schema).where(F.col("dt").isin(days))
+    msgs = tag_card_messages(ranked)
     merge_outbox(spark, outbox_root, msgs.select("dt", F.col("profile").alias("key"), "value"), "p2c", days)
     if progress_root:
         mark_done(spark, progress_root, "tag_card_recall", days)
@@ -160,7 +177,7 @@ def user_tag_recall_job_query(spark: SparkSession, tables_dir: str) -> DataFrame
     profile = read_table(spark, tables_dir, "user_tag_profile")
     day = latest_day(profile)
     ws = workspace(spark, tables_dir)
-    user_tag_recall_job(spark, profile, day, f"{ws}/outbox", f"{ws}/progress")
+    user_tag_recall_job(spark, profile, day, f"{ws}/outbox", f"{ws}/progress", store_root=ws)
     return _stored_messages(spark, f"{ws}/outbox", day, "u2p", "uid")
 
 
@@ -169,7 +186,7 @@ def tag_card_recall_job_query(spark: SparkSession, tables_dir: str) -> DataFrame
     cands = read_table(spark, tables_dir, "tag_card_candidates")
     day = latest_day(cands)
     ws = workspace(spark, tables_dir)
-    tag_card_recall_job(spark, cands, day, f"{ws}/outbox", f"{ws}/progress")
+    tag_card_recall_job(spark, cands, day, f"{ws}/outbox", f"{ws}/progress", store_root=ws)
     return _stored_messages(spark, f"{ws}/outbox", day, "p2c", "profile")
 
 
