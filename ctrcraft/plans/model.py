@@ -68,15 +68,16 @@ def train_day(spark: SparkSession, samples: DataFrame, dictionary: DataFrame, da
     """Fit the day's model on its training part and score its test part.
 
     With ``keep_ids`` each sample's ids are cut down to those ids (samples left empty stay).
-    The vectors are checkpointed once, so the fit's passes and the scoring read the same rows.
+    The day's id sets are checkpointed once, so the width, the fit's passes and the
+    scoring all read the same rows without repeating the de-duplication.
     """
-    ids = day_samples(samples, day)
+    ids = day_samples(samples, day).checkpoint(eager=True)
     size = day_width(ids, dictionary, day)
     if keep_ids is not None:
         allowed = F.array(*[F.lit(int(i)) for i in keep_ids]).cast("array<bigint>")
         ids = ids.withColumn("ids", F.filter("ids", lambda i: F.array_contains(allowed, i)))
-    vec = M.vectorize(ids, size).select("sample_id", "label", "part", "features").checkpoint(eager=True)
-    counts = {r["part"]: r["n"] for r in vec.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    vec = M.vectorize(ids, size).select("sample_id", "label", "part", "features")
+    counts = {r["part"]: r["n"] for r in ids.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
     model = M.fit_logistic(vec.where(F.col("part") == "train"))
     scored = M.predictions(model, vec.where(F.col("part") == "test"), ["sample_id", "label"])
     return TrainedModel(model, size, day, scored, counts.get("train", 0), counts.get("test", 0))
