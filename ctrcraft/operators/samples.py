@@ -10,16 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ctrcraft.functions.text import entries, natural_or_null
 from ctrcraft.operators.dedupe import single_rows
 from ctrcraft.schema import SAMPLE_FEATURE_COLUMNS, SPLIT_SALT, SPLIT_THRESHOLD
 
 SAMPLE_KEYS = ["dt", "sample_id"]
 
 
+# A whole comma-separated entry made only of digits; the lookahead leaves the next
+# comma for the next match, so every such entry of a cell is found in one pass.
+NATURAL_ENTRY = r"(?:^|,)([0-9]+)(?=,|$)"
+
+
 def cell_ids(cell) -> Column:
-    """Ids of an encoded cell: entries that are non-negative base-10 integers."""
-    return F.filter(F.transform(entries(cell), lambda e: natural_or_null(e)), lambda x: x.isNotNull())
+    """Ids of an encoded cell: entries that are non-negative base-10 integers, in order.
+
+    One regular-expression pass per cell finds them; entries out of bigint range are
+    skipped. A NULL cell gives an empty list.
+    """
+    c = cell if isinstance(cell, Column) else F.col(cell)
+    found = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(NATURAL_ENTRY), F.lit(1))
+    return F.filter(F.transform(found, lambda e: e.try_cast("bigint")), lambda x: x.isNotNull())
 
 
 def id_set(columns: list[str] = SAMPLE_FEATURE_COLUMNS) -> Column:
