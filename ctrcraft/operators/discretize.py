@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ctrcraft.functions.text import decimal_or_null, weighted_entries
+from ctrcraft.functions.text import decimal_or_null
 from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.operators.ranks import bucket_of, exact_cuts
 
@@ -28,12 +28,22 @@ def scalar_token(column: str, value: Column, cuts: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(column + "_"), b.cast("string")))
 
 
+# A whole entry ``name:value`` whose value (after the first ':') is a decimal number.
+USABLE_ENTRY = r"(?:^|,)([^,:]*):([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)(?=,|$)"
+
+
 def usable_list_entries(cell) -> Column:
-    """Entries a list bucketing keeps: no '-1' inside, a ':' and a decimal value."""
-    return F.filter(
-        weighted_entries(cell),
-        lambda e: (~e["entry"].contains("-1")) & e["value"].isNotNull(),
-    )
+    """Entries a list bucketing keeps, as ``array<struct<name, value>>`` in cell order.
+
+    Kept: entries with a ':' whose value is a decimal number and which contain no '-1'.
+    Names and values come from one regular-expression pass each over the cell.
+    """
+    c = F.coalesce(cell if isinstance(cell, Column) else F.col(cell), F.lit(""))
+    names = F.regexp_extract_all(c, F.lit(USABLE_ENTRY), F.lit(1))
+    values = F.regexp_extract_all(c, F.lit(USABLE_ENTRY), F.lit(2))
+    pairs = F.zip_with(names, values, lambda n, v: F.struct(n.alias("name"), v.alias("vtext")))
+    kept = F.filter(pairs, lambda p: ~F.concat(p["name"], F.lit(":"), p["vtext"]).contains("-1"))
+    return F.transform(kept, lambda p: F.struct(p["name"].alias("name"), p["vtext"].cast("double").alias("value")))
 
 
 def list_tokens(cell, cuts: Column) -> Column:
