@@ -51,13 +51,45 @@ def profile_rows(profile: DataFrame) -> DataFrame:
     return single_rows(profile, ["dt", "uid"])
 
 
-def signal_rows(rows: DataFrame) -> DataFrame:
+# A whole entry ``name:value`` whose name has a '_' and whose value is a decimal number.
+SIGNAL_ENTRY = r"(?:^|,)([^,:]*_[^,:]*):([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)(?=,|$)"
+
+
+def ordered_signal_entries(cell, side: str) -> Column:
+    """Usable entries of one side's list in cell order, by one regex pass per cell.
+
+    Same entries as :func:`valid_signal_entries`, but ``position`` is the order among the
+    usable entries (1, 2, ...), which is all that ranking needs.
+    """
+    c = F.coalesce(cell if isinstance(cell, Column) else F.col(cell), F.lit(""))
+    pairs = F.zip_with(
+        F.regexp_extract_all(c, F.lit(SIGNAL_ENTRY), F.lit(1)),
+        F.regexp_extract_all(c, F.lit(SIGNAL_ENTRY), F.lit(2)),
+        lambda n, v: F.struct(n.alias("name"), v.alias("vtext")),
+    )
+
+    def usable(p):
+        ok = ~F.concat(p["name"], F.lit(":"), p["vtext"]).contains("-1")
+        return ok & (p["vtext"] != "0") if side == "atimes" else ok
+
+    return F.transform(
+        F.filter(pairs, usable),
+        lambda p, i: F.struct(
+            (i + 1).alias("position"), p["name"].alias("name"),
+            F.substring_index(p["name"], "_", -1).alias("tag"), p["vtext"].cast("double").alias("value"),
+        ),
+    )
+
+
+def signal_rows(rows: DataFrame, exact_positions: bool = True) -> DataFrame:
     """(dt, uid, side, position, name, tag, value): usable style entries, one row each.
 
     ``rows`` come from :func:`profile_rows` and are hash-partitioned on (dt, uid); the
     explode keeps that partitioning, so every later per-user step runs without a shuffle.
+    With ``exact_positions=False`` positions only keep the cell order (cheaper parsing).
     """
-    sides = F.array(*[F.struct(F.lit(side).alias("side"), valid_signal_entries(F.col(c), side).alias("e")) for side, c in SIDES])
+    parse = valid_signal_entries if exact_positions else ordered_signal_entries
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), parse(F.col(c), side).alias("e")) for side, c in SIDES])
     return rows.select("dt", "uid", F.explode(sides).alias("_s")).select(
         "dt", "uid", F.col("_s.side").alias("side"), F.explode("_s.e").alias("_e")
     ).select(
@@ -108,7 +140,7 @@ def top_tags(aff: DataFrame, n: int = 3, prefix: str = "style") -> DataFrame:
 
 def user_top_tags(profile: DataFrame, n: int = 3, prefix: str = "style") -> DataFrame:
     """(dt, uid, rank, tag, score) for every distinct, conflict-free profile row."""
-    return top_tags(affinity(normalized_signals(signal_rows(profile_rows(profile)))), n, prefix)
+    return top_tags(affinity(normalized_signals(signal_rows(profile_rows(profile), exact_positions=False))), n, prefix)
 
 
 # ---------------------------------------------------------------- tag -> cards
@@ -118,17 +150,25 @@ def candidate_rows(candidates: DataFrame) -> DataFrame:
     return single_rows(candidates, ["dt", "style"])
 
 
+# A whole entry ``cid:value`` with a non-empty cid and a decimal value.
+CANDIDATE_ENTRY = r"(?:^|,)([^,:]+):([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)(?=,|$)"
+
+
 def candidate_entries(rows: DataFrame) -> DataFrame:
     """(dt, style, position, cid, value): usable candidate entries, one row each.
 
-    Usable entries have a ':', a non-empty cid and a decimal value >= 0.
+    Usable entries have a ':', a non-empty cid and a decimal value >= 0; they are found
+    by one regex pass per list, and ``position`` is their order in the list.
     """
-    usable = F.filter(
-        weighted_entries("cid_score"),
-        lambda e: e["value"].isNotNull() & (e["value"] >= 0) & (e["name"] != ""),
+    cell = F.coalesce(F.col("cid_score"), F.lit(""))
+    pairs = F.zip_with(
+        F.regexp_extract_all(cell, F.lit(CANDIDATE_ENTRY), F.lit(1)),
+        F.regexp_extract_all(cell, F.lit(CANDIDATE_ENTRY), F.lit(2)),
+        lambda n, v: F.struct(n.alias("cid"), v.cast("double").alias("value")),
     )
-    return rows.select("dt", "style", F.explode(usable).alias("_e")).select(
-        "dt", "style", F.col("_e.position").alias("position"), F.col("_e.name").alias("cid"), F.col("_e.value").alias("value")
+    usable = F.filter(pairs, lambda p: p["value"] >= 0)
+    return rows.select("dt", "style", F.posexplode(usable).alias("position", "_e")).select(
+        "dt", "style", (F.col("position") + 1).alias("position"), F.col("_e.cid").alias("cid"), F.col("_e.value").alias("value")
     )
 
 
