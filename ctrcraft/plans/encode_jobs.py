@@ -79,7 +79,8 @@ def card_feature_encode_job(
     days = _days(days)
     raw_days = raw.where(F.col("dt").isin(days))
     write_days(conflicting_keys(raw_days, ["dt", "cid"]), f"{root}/quarantine/cards", days)
-    rows = card_rows(raw_days)
+    # The de-duplicated day feeds both the cut fit and the encoding: materialise it once.
+    rows = card_rows(raw_days).checkpoint(eager=True)
     cuts = fit_card_cuts(spark, rows, days, f"{root}/cuts/cards")
     encoded = encode_cards(rows, cuts, dictionary.where(F.col("dt").isin(days)), allow)
     write_days(encoded.select("dt", "cid", *CARD_CELLS), f"{root}/{table}", days)
@@ -160,6 +161,8 @@ def user_feature_encode_job(
     rows = complete_profile_rows(prof_days)
     cuts = None
     if quantile:
+        # The rows feed both the cut fit and the bucketing: materialise them once.
+        rows = rows.checkpoint(eager=True)
         fitted = D.cut_table(D.list_values_long(rows, USER_LIST_COLUMNS), QUANTILE_BUCKETS)
         write_days(fitted, f"{root}/cuts/users", days)
         cuts = read_stored(spark, f"{root}/cuts/users", _schema(spark, CUTS_SCHEMA)).where(F.col("dt").isin(days))
