@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ctrcraft.functions.text import decimal_or_null
 from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.operators.ranks import bucket_of, exact_cuts
+from ctrcraft.sources.workspace import materialize
 
 
 def _cuts_literal(cuts: list[float]) -> Column:
@@ -101,7 +102,7 @@ def cut_table(values_long: DataFrame, k: int = 5) -> DataFrame:
     Fitting is a step of its own: the small result is checkpointed to the shared folder,
     so the bucketing that follows reads fixed cuts instead of refitting.
     """
-    return exact_cuts(values_long, ["dt", "column"], k).checkpoint(eager=True)
+    return materialize(exact_cuts(values_long, ["dt", "column"], k))
 
 
 def cuts_by_day(cuts: DataFrame) -> DataFrame:

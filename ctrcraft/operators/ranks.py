@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ctrcraft.operators.joins import broadcast_if_small
-from ctrcraft.sources.workspace import ensure_checkpoint_dir
+from ctrcraft.sources.workspace import ensure_checkpoint_dir, materialize
 
 DEFAULT_BLOCKS = 256
 # Largest group ordered by a single window; bigger groups are split into blocks.
@@ -55,7 +55,7 @@ def running_totals(
     # The input is read more than once (size check, bounds, block totals, local sums):
     # materialise it once in the shared folder instead of recomputing its lineage.
     if materialize:
-        keyed = keyed.checkpoint(eager=True)
+        keyed = materialize(keyed)
     largest = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()["m"] or 0
     if largest <= max_group_rows:
         # Every group is proven small enough for one ordered window per group.
@@ -99,7 +99,7 @@ def exact_cut_positions(values: DataFrame, group_cols: list[str], k: int = 5) ->
     combined), then their running counts come from :func:`running_totals`.
     """
     vals = values.where(F.col("value").isNotNull())
-    counted = vals.groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    counted = materialize(vals.groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("n")))
     cum = running_totals(counted, group_cols, ["value"], F.col("value"), ["n"], materialize=False)
     sizes = counted.groupBy(*group_cols).agg(F.sum("n").alias("_total"))
     targets = sizes.select(

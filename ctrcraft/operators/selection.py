@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ctrcraft.operators.ranks import running_totals
 from ctrcraft.operators.samples import split_hash
+from ctrcraft.sources.workspace import materialize
 
 TOTALS_ID = -1
 
@@ -61,7 +62,7 @@ def cap_per_class(samples: DataFrame, cap: int) -> DataFrame:
     cap (known from one count per label), every sample is kept without ranking.
     """
     h = split_hash(F.col("sample_id"))
-    keyed = samples.select("sample_id", "label", h.alias("_h"), F.lit(1).alias("_one")).checkpoint(eager=True)
+    keyed = materialize(samples.select("sample_id", "label", h.alias("_h"), F.lit(1).alias("_one")))
     sizes = [r["n"] for r in keyed.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()]
     if all(n <= cap for n in sizes):
         return keyed.select("sample_id", "label")

@@ -25,7 +25,7 @@ from ctrcraft.schema import CARD_COUNT_COLUMNS, CARD_TOKEN_COLUMNS, QUANTILE_BUC
 from ctrcraft.sinks.store import done_days, mark_done, merge_outbox, read_stored, write_days
 from ctrcraft.sources.tables import days as all_days
 from ctrcraft.sources.tables import latest_day, read_table
-from ctrcraft.sources.workspace import workspace
+from ctrcraft.sources.workspace import materialize, workspace
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ def card_feature_encode_job(
     raw_days = raw.where(F.col("dt").isin(days))
     write_days(conflicting_keys(raw_days, ["dt", "cid"]), f"{root}/quarantine/cards", days)
     # The de-duplicated day feeds both the cut fit and the encoding: materialise it once.
-    rows = card_rows(raw_days).checkpoint(eager=True)
+    rows = materialize(card_rows(raw_days))
     cuts = fit_card_cuts(spark, rows, days, f"{root}/cuts/cards")
     encoded = encode_cards(rows, cuts, dictionary.where(F.col("dt").isin(days)), allow)
     write_days(encoded.select("dt", "cid", *CARD_CELLS), f"{root}/{table}", days)
@@ -93,7 +93,7 @@ def card_feature_encode_job(
 
 def card_selected_encode_job(spark: SparkSession, raw: DataFrame, dictionary: DataFrame, lines: DataFrame, days, root: str) -> DataFrame:
     """As :func:`card_feature_encode_job`, keeping only allow-listed ids; stored without publishing."""
-    allow = read_allow_list(lines).checkpoint(eager=True)
+    allow = materialize(read_allow_list(lines))
     size = allow.count()
     log.info("allow-list holds %d ids", size)
     spark.createDataFrame([(size,)], "ids bigint").write.mode("overwrite").parquet(f"{root}/allow_list_size")
@@ -162,7 +162,7 @@ def user_feature_encode_job(
     cuts = None
     if quantile:
         # The rows feed both the cut fit and the bucketing: materialise them once.
-        rows = rows.checkpoint(eager=True)
+        rows = materialize(rows)
         fitted = D.cut_table(D.list_values_long(rows, USER_LIST_COLUMNS), QUANTILE_BUCKETS)
         write_days(fitted, f"{root}/cuts/users", days)
         cuts = read_stored(spark, f"{root}/cuts/users", _schema(spark, CUTS_SCHEMA)).where(F.col("dt").isin(days))
@@ -177,7 +177,7 @@ def user_feature_encode_job(
 
 def user_selected_encode_job(spark: SparkSession, profile: DataFrame, dictionary: DataFrame, lines: DataFrame, days, root: str) -> DataFrame:
     """As :func:`user_feature_encode_job` with fixed cuts, keeping only allow-listed ids; not published."""
-    allow = read_allow_list(lines).checkpoint(eager=True)
+    allow = materialize(read_allow_list(lines))
     log.info("allow-list holds %d ids", allow.count())
     return user_feature_encode_job(spark, profile, dictionary, days, root, allow=allow, publish=False, table="user_features_selected")
 

@@ -16,7 +16,7 @@ from ctrcraft.operators.selection import chi_square, top_by_statistic
 from ctrcraft.schema import SELECTED_FEATURES
 from ctrcraft.sinks.store import write_text
 from ctrcraft.sources.tables import latest_day, read_table
-from ctrcraft.sources.workspace import workspace
+from ctrcraft.sources.workspace import materialize, workspace
 
 # ---------------------------------------------------------------- selection
 
@@ -33,7 +33,7 @@ def feature_selection_job(spark: SparkSession, samples: DataFrame, day: str, all
     (rank, id, statistic). All samples count; there is no per-class cap.
     """
     top = top_by_statistic(chi_square_scores(samples.where(F.col("dt") == day)), k).select("rank", "id", "statistic")
-    top = top.checkpoint(eager=True)
+    top = materialize(top)
     line = top.agg(F.array_join(F.array_sort(F.collect_list("id")), ",").alias("value"))
     write_text(line.coalesce(1), allow_path)
     return top
@@ -71,7 +71,7 @@ def train_day(spark: SparkSession, samples: DataFrame, dictionary: DataFrame, da
     The day's id sets are checkpointed once, so the width, the fit's passes and the
     scoring all read the same rows without repeating the de-duplication.
     """
-    ids = day_samples(samples, day).checkpoint(eager=True)
+    ids = materialize(day_samples(samples, day))
     size = day_width(ids, dictionary, day)
     if keep_ids is not None:
         allowed = F.array(*[F.lit(int(i)) for i in keep_ids]).cast("array<bigint>")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ctrcraft.sources.workspace import materialize
+
 
 def day_path(table_root: str, day: str) -> str:
     return f"{table_root}/dt={day}"
@@ -135,7 +137,7 @@ def merge_outbox(spark: SparkSession, outbox_root: str, batch: DataFrame, mtype:
     else:
         stored = read_outbox(spark, outbox_root).where((F.col("mtype") == mtype) & F.col("dt").isin(days)).select("dt", "key", "value")
         merged = stored.join(fresh.select("dt", "key"), ["dt", "key"], "left_anti").unionByName(fresh)
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged)
     (
         merged.withColumn("mtype", F.lit(mtype)).select("key", "value", "dt", "mtype").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "mtype").parquet(outbox_root)

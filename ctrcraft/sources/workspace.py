@@ -10,16 +10,21 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    """The session's shared folder for checkpoints and stored outputs.
+
+    It is ``spark.checkpoint.dir`` (or the checkpoint folder already set on the context).
+    When neither is set, a ``ctrcraft-checkpoints`` folder under the SQL warehouse
+    location is used and becomes the checkpoint folder: the warehouse is where the
+    cluster keeps its shared tables.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for stored tables")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ctrcraft-checkpoints"
+        spark.sparkContext.setCheckpointDir(d)
     return d
 
 
@@ -42,3 +47,13 @@ def workspace(spark: SparkSession, tables_dir: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "ctrcraft", tag)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder (eagerly) and return the checkpointed frame.
+
+    Used where a result is read more than once, or must not change if recomputed after
+    a lost executor; it also cuts the lineage, so later plans stay small.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

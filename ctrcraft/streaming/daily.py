@@ -35,7 +35,7 @@ from ctrcraft.plans.model import chi_square_scores
 from ctrcraft.plans.samples import export_days
 from ctrcraft.schema import CARD_COUNT_COLUMNS, CARD_FIXED_CUTS, CARD_TOKEN_COLUMNS
 from ctrcraft.sinks.store import merge_outbox, read_outbox, write_days
-from ctrcraft.sources.workspace import ensure_checkpoint_dir
+from ctrcraft.sources.workspace import ensure_checkpoint_dir, materialize
 
 Recompute = Callable[[SparkSession, list[str], int], None]
 
@@ -103,11 +103,11 @@ def user_tag_stream(source: DataFrame, root: str) -> StreamingQuery:
 
     def recompute(spark: SparkSession, days: list[str], batch_id: int) -> None:
         rows = stored_rows(spark, f"{root}/state", cols, days)
-        ranked = R.user_top_tags(rows).checkpoint(eager=True)
+        ranked = materialize(R.user_top_tags(rows))
         write_days(ranked, f"{root}/top_tags", days)
         msgs = user_tag_messages(ranked).select("dt", F.col("uid").alias("key"), "value")
         sent = read_outbox(spark, f"{root}/outbox").where((F.col("mtype") == "u2p") & F.col("dt").isin(days)).select("dt", "key", "value")
-        changed = msgs.join(sent, ["dt", "key", "value"], "left_anti").checkpoint(eager=True)
+        changed = materialize(msgs.join(sent, ["dt", "key", "value"], "left_anti"))
         changed.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/sent/batch={batch_id}")
         merge_outbox(spark, f"{root}/outbox", changed, "u2p", days)
 
@@ -147,7 +147,7 @@ def card_encode_stream(source: DataFrame, dictionary: DataFrame, root: str) -> S
         rows = card_rows(stored_rows(spark, f"{root}/state", cols, days))
         bucketed = D.bucket_card_counts(rows, CARD_FIXED_CUTS, ["dt", "cid", *CARD_TOKEN_COLUMNS])
         enc = encode_cells(bucketed, ["dt", "cid"], {c: token_list(F.col(c)) for c in cells}, dictionary.where(F.col("dt").isin(days)))
-        enc = drop_empty(enc, cells).checkpoint(eager=True)
+        enc = materialize(drop_empty(enc, cells))
         write_days(enc, f"{root}/encoded", days)
         msgs = entity_feature_messages(enc, "cid", cells, keep=["dt"]).select("dt", F.col("cid").alias("key"), "value")
         sent = read_outbox(spark, f"{root}/outbox").where((F.col("mtype") == "c2f") & F.col("dt").isin(days)).select("dt", "key", "value")
