@@ -32,7 +32,7 @@ def running_totals(
     amounts: list[str],
     blocks: int = DEFAULT_BLOCKS,
     max_group_rows: int | None = None,
-    materialize: bool = True,
+    checkpoint_input: bool = True,
 ) -> DataFrame:
     """Adds ``<amount>_upto``: the sum of ``amount`` over the rows up to and including each row.
 
@@ -54,7 +54,7 @@ def running_totals(
         keyed = keyed.withColumn("_one", F.lit(1))
     # The input is read more than once (size check, bounds, block totals, local sums):
     # materialise it once in the shared folder instead of recomputing its lineage.
-    if materialize:
+    if checkpoint_input:
         keyed = materialize(keyed)
     largest = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()["m"] or 0
     if largest <= max_group_rows:
@@ -100,7 +100,7 @@ def exact_cut_positions(values: DataFrame, group_cols: list[str], k: int = 5) ->
     """
     vals = values.where(F.col("value").isNotNull())
     counted = materialize(vals.groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("n")))
-    cum = running_totals(counted, group_cols, ["value"], F.col("value"), ["n"], materialize=False)
+    cum = running_totals(counted, group_cols, ["value"], F.col("value"), ["n"], checkpoint_input=False)
     sizes = counted.groupBy(*group_cols).agg(F.sum("n").alias("_total"))
     targets = sizes.select(
         *group_cols, F.explode(F.sequence(F.lit(1), F.lit(k - 1))).alias("j"), "_total"
