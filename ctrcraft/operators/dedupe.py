@@ -44,3 +44,30 @@ def row_versions(df: DataFrame, keys: list[str]) -> DataFrame:
 def conflicting_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys with at least two distinct rows, with ``rows`` and ``copies``."""
     return row_versions(df, keys).where(F.col("rows") >= 2)
+
+
+def key_versions(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: ``rows`` (distinct rows), ``copies`` (rows counting repeats) and ``_row``.
+
+    ``_row`` is the key's row as a struct of the other columns (its only distinct row
+    when ``rows`` is 1). Jobs that need both the kept rows and the quarantine report
+    derive them from this one table (two aggregations, each combining map-side) instead
+    of de-duplicating and reporting separately.
+    """
+    others = [c for c in df.columns if c not in keys]
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return distinct.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("_n").cast("bigint").alias("copies"),
+        F.min(F.struct(*[F.col(c) for c in others])).alias("_row"),
+    )
+
+
+def kept_rows(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of keys with a single distinct row, from :func:`key_versions`."""
+    return versions.where(F.col("rows") == 1).select(*keys, "_row.*")
+
+
+def conflicts_of(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys with two or more distinct rows, with ``rows`` and ``copies``."""
+    return versions.where(F.col("rows") >= 2).select(*keys, "rows", "copies")

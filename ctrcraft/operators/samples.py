@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ctrcraft.operators.dedupe import single_rows
+from ctrcraft.operators.dedupe import kept_rows, single_rows
 from ctrcraft.schema import SAMPLE_FEATURE_COLUMNS, SPLIT_SALT, SPLIT_THRESHOLD
 
 SAMPLE_KEYS = ["dt", "sample_id"]
@@ -51,6 +51,19 @@ def sample_ids(samples: DataFrame, columns: list[str] = SAMPLE_FEATURE_COLUMNS)
     return accepted_samples(samples).select("dt", "sample_id", F.col("label").cast("int").alias("label"), id_set(columns).alias("ids"))
 
 
+def quarantine_from_versions(versions: DataFrame) -> DataFrame:
+    """The quarantine report from :func:`ctrcraft.operators.dedupe.key_versions` on (dt, sample_id)."""
+    lab = F.col("_row.label")
+    reason = F.when(F.col("rows") >= 2, F.lit("conflict")).when(lab.isNull() | ~lab.isin(0, 1), F.lit("bad_label"))
+    return versions.select(*SAMPLE_KEYS, reason.alias("reason"), "rows", "copies").where(F.col("reason").isNotNull())
+
+
+def sample_ids_from_versions(versions: DataFrame, columns: list[str] = SAMPLE_FEATURE_COLUMNS) -> DataFrame:
+    """(dt, sample_id, label, ids) of the accepted samples, from the same versions table."""
+    acc = kept_rows(versions, SAMPLE_KEYS).where(good_label())
+    return acc.select("dt", "sample_id", F.col("label").cast("int").alias("label"), id_set(columns).alias("ids"))
+
+
 def quarantine(samples: DataFrame) -> DataFrame:
     """(dt, sample_id, reason, rows, copies) for rejected samples.
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ctrcraft.operators import discretize as D
-from ctrcraft.operators.dedupe import conflicting_keys
+from ctrcraft.operators.dedupe import conflicts_of, key_versions, kept_rows
 from ctrcraft.operators.encode import drop_empty, encode_cells, token_list
 from ctrcraft.operators.messages import entity_feature_messages
-from ctrcraft.plans.features import card_rows, complete_profile_rows, read_allow_list
+from ctrcraft.plans.features import card_rows, complete_profile_rows, complete_rows, read_allow_list
 from ctrcraft.schema import CARD_COUNT_COLUMNS, CARD_TOKEN_COLUMNS, QUANTILE_BUCKETS, USER_LIST_COLUMNS, user_fixed_cuts
 from ctrcraft.sinks.store import done_days, mark_done, merge_outbox, read_stored, write_days
 from ctrcraft.sources.tables import days as all_days
@@ -78,9 +78,10 @@ def card_feature_encode_job(
     """
     days = _days(days)
     raw_days = raw.where(F.col("dt").isin(days))
-    write_days(conflicting_keys(raw_days, ["dt", "cid"]), f"{root}/quarantine/cards", days)
-    # The de-duplicated day feeds both the cut fit and the encoding: materialise it once.
-    rows = materialize(card_rows(raw_days))
+    # One versions table feeds the quarantine, the cut fit and the encoding.
+    versions = materialize(key_versions(raw_days, ["dt", "cid"]))
+    write_days(conflicts_of(versions, ["dt", "cid"]), f"{root}/quarantine/cards", days)
+    rows = kept_rows(versions, ["dt", "cid"])
     cuts = fit_card_cuts(spark, rows, days, f"{root}/cuts/cards")
     encoded = encode_cards(rows, cuts, dictionary.where(F.col("dt").isin(days)), allow)
     write_days(encoded.select("dt", "cid", *CARD_CELLS), f"{root}/{table}", days)
@@ -157,12 +158,12 @@ def user_feature_encode_job(
     """
     days = _days(days)
     prof_days = profile.where(F.col("dt").isin(days))
-    write_days(conflicting_keys(prof_days, ["dt", "uid"]), f"{root}/quarantine/users", days)
-    rows = complete_profile_rows(prof_days)
+    # One versions table feeds the quarantine, the cut fit and the bucketing.
+    versions = materialize(key_versions(prof_days, ["dt", "uid"]))
+    write_days(conflicts_of(versions, ["dt", "uid"]), f"{root}/quarantine/users", days)
+    rows = complete_rows(kept_rows(versions, ["dt", "uid"]))
     cuts = None
     if quantile:
-        # The rows feed both the cut fit and the bucketing: materialise them once.
-        rows = materialize(rows)
         fitted = D.cut_table(D.list_values_long(rows, USER_LIST_COLUMNS), QUANTILE_BUCKETS)
         write_days(fitted, f"{root}/cuts/users", days)
         cuts = read_stored(spark, f"{root}/cuts/users", _schema(spark, CUTS_SCHEMA)).where(F.col("dt").isin(days))

@@ -32,12 +32,17 @@ def profile_rows(profile: DataFrame) -> DataFrame:
     return single_rows(profile, ["dt", "uid"])
 
 
-def complete_profile_rows(profile: DataFrame) -> DataFrame:
-    """Profile rows whose ten list cells are all present (what list bucketing keeps)."""
+def complete_rows(rows: DataFrame) -> DataFrame:
+    """Rows whose ten list cells are all present (what list bucketing keeps)."""
     cond = F.lit(True)
     for c in USER_LIST_COLUMNS:
         cond = cond & F.col(c).isNotNull()
-    return profile_rows(profile).where(cond)
+    return rows.where(cond)
+
+
+def complete_profile_rows(profile: DataFrame) -> DataFrame:
+    """Distinct, conflict-free profile rows whose ten list cells are all present."""
+    return complete_rows(profile_rows(profile))
 
 
 def read_allow_list(lines: DataFrame) -> DataFrame:

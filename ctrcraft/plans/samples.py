@@ -12,7 +12,8 @@ from ctrcraft.operators.selection import cap_per_class
 from ctrcraft.schema import CLASS_CAP
 from ctrcraft.sinks.store import done_days, mark_done, read_stored, write_days, write_text_days
 from ctrcraft.sources.tables import days, latest_day, read_table
-from ctrcraft.sources.workspace import workspace
+from ctrcraft.operators.dedupe import key_versions
+from ctrcraft.sources.workspace import materialize, workspace
 
 EXPORT_SCHEMA = "sample_id bigint, label int, line string"
 QUARANTINE_SCHEMA = "sample_id bigint, reason string, rows bigint, copies bigint"
@@ -32,8 +33,10 @@ def export_days(spark: SparkSession, samples: DataFrame, days: list[str], out_ro
     always agree.
     """
     rows = samples.where(F.col("dt").isin(list(days)))
-    write_days(S.quarantine(rows), f"{out_root}/quarantine", days)
-    write_days(S.libsvm_lines(S.sample_ids(rows)).select("dt", "sample_id", "label", "line"), f"{out_root}/lines", days)
+    # One versions table per run feeds both the quarantine and the accepted samples.
+    versions = materialize(key_versions(rows, S.SAMPLE_KEYS))
+    write_days(S.quarantine_from_versions(versions), f"{out_root}/quarantine", days)
+    write_days(S.libsvm_lines(S.sample_ids_from_versions(versions)).select("dt", "sample_id", "label", "line"), f"{out_root}/lines", days)
     stored = read_stored(spark, f"{out_root}/lines", _schema(spark, EXPORT_SCHEMA)).where(F.col("dt").isin(list(days)))
     write_text_days(stored, f"{out_root}/libsvm", days, "line")
 
