@@ -108,7 +108,7 @@ def user_tag_stream(source: DataFrame, root: str) -> StreamingQuery:
         msgs = user_tag_messages(ranked).select("dt", F.col("uid").alias("key"), "value")
         sent = read_outbox(spark, f"{root}/outbox").where((F.col("mtype") == "u2p") & F.col("dt").isin(days)).select("dt", "key", "value")
         changed = materialize(msgs.join(sent, ["dt", "key", "value"], "left_anti"))
-        changed.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/sent/batch={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{root}/sent/batch={batch_id}")
         merge_outbox(spark, f"{root}/outbox", changed, "u2p", days)
 
     return start_daily_stream(source, f"{root}/state", f"{root}/checkpoint", recompute)
