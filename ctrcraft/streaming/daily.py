@@ -96,8 +96,9 @@ def chi_square_stream(source: DataFrame, root: str) -> StreamingQuery:
 def user_tag_stream(source: DataFrame, root: str) -> StreamingQuery:
     """Top three style tags per user and day kept current under ``root/top_tags``.
 
-    After each recompute the day's u2p messages are compared with the outbox; only
-    new or changed rankings are upserted and logged as sent (``root/sent``).
+    After each recompute the day's u2p messages are compared with the outbox: only new
+    or changed rankings are logged as sent (``root/sent``), and the outbox is replaced
+    by the day's current messages, so a withdrawn user's message is removed.
     """
     cols = source.columns
 
@@ -109,7 +110,8 @@ def user_tag_stream(source: DataFrame, root: str) -> StreamingQuery:
         sent = read_outbox(spark, f"{root}/outbox").where((F.col("mtype") == "u2p") & F.col("dt").isin(days)).select("dt", "key", "value")
         changed = materialize(msgs.join(sent, ["dt", "key", "value"], "left_anti"))
         changed.write.mode("overwrite").parquet(f"{root}/sent/batch={batch_id}")
-        merge_outbox(spark, f"{root}/outbox", changed, "u2p", days)
+        # The outbox mirrors the days' current rankings: a withdrawn user's message goes.
+        merge_outbox(spark, f"{root}/outbox", msgs, "u2p", days, whole_days=True)
 
     return start_daily_stream(source, f"{root}/state", f"{root}/checkpoint", recompute)
 
@@ -138,7 +140,8 @@ def card_item_streams(members: DataFrame, ranks: DataFrame, root: str) -> list[S
 def card_encode_stream(source: DataFrame, dictionary: DataFrame, root: str) -> StreamingQuery:
     """Card rows bucketed by fixed cuts and encoded with their day's dictionary, one row per (dt, cid).
 
-    A c2f message is upserted when a card's encoded row first appears or changes.
+    A c2f message is logged as sent (``root/sent``) when a card's encoded row first
+    appears or changes; the outbox holds the days' current messages.
     """
     cols = source.columns
     cells = CARD_TOKEN_COLUMNS + [f"{c}_bucketed" for c in CARD_COUNT_COLUMNS]
@@ -151,7 +154,8 @@ def card_encode_stream(source: DataFrame, dictionary: DataFrame, root: str) -> S
         write_days(enc, f"{root}/encoded", days)
         msgs = entity_feature_messages(enc, "cid", cells, keep=["dt"]).select("dt", F.col("cid").alias("key"), "value")
         sent = read_outbox(spark, f"{root}/outbox").where((F.col("mtype") == "c2f") & F.col("dt").isin(days)).select("dt", "key", "value")
-        changed = msgs.join(sent, ["dt", "key", "value"], "left_anti")
-        merge_outbox(spark, f"{root}/outbox", changed, "c2f", days)
+        changed = materialize(msgs.join(sent, ["dt", "key", "value"], "left_anti"))
+        changed.write.mode("overwrite").parquet(f"{root}/sent/batch={batch_id}")
+        merge_outbox(spark, f"{root}/outbox", msgs, "c2f", days, whole_days=True)
 
     return start_daily_stream(source, f"{root}/state", f"{root}/checkpoint", recompute)
