@@ -37,16 +37,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, tables_dir: str) -> str:
-    """A folder for the outputs of jobs run over the tables in ``tables_dir``.
+    """A folder for the outputs of the queries run over the tables in ``tables_dir``.
 
-    Runs over different input folders get different workspaces; reruns over the
-    same folder reuse theirs, which is what makes restarts idempotent.
+    It is scoped to the input folder and to the Spark application: reruns within one
+    application reuse it (and are idempotent), while a new application starts from an
+    empty one, so outputs or completion markers of an earlier run (possibly over other
+    data or with other code) are never taken as finished work. Jobs that must resume
+    across applications are given an explicit output root instead.
     """
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     root = shared_dir(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    return os.path.join(root, "ctrcraft", tag)
+    return os.path.join(root, "ctrcraft", tag, spark.sparkContext.applicationId)
 
 
 def materialize(df: DataFrame) -> DataFrame:
