@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ctrcraft.functions.text import decimal_or_null
+from ctrcraft.functions.text import decimal_or_null, weighted_entries
 from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.operators.ranks import bucket_of, exact_cuts
 from ctrcraft.sources.workspace import materialize
@@ -133,3 +133,67 @@ def quantile_user_lists(rows: DataFrame, cuts: DataFrame, columns: list[str], ke
     """Bucket weighted lists by one pooled set of cuts per column and day."""
     j = _with_day_cuts(rows, cuts)
     return j.select(*keep, *[list_tokens(F.col(c), F.col("cut_map")[c]).alias(f"{c}_bucketed") for c in columns])
+
+
+def explode_weighted(df: DataFrame, key: str, col: str) -> DataFrame:
+    """(key, name, value): one row per entry of a weighted list; a missing or non-numeric value is NULL."""
+    e = df.select(key, F.explode(weighted_entries(F.col(col))).alias("_e"))
+    return e.select(key, F.col("_e.name").alias("name"), F.col("_e.value").alias("value"))
+
+
+def collect_tokens(df: DataFrame, key: str, token: str) -> DataFrame:
+    """(key, <token>): the distinct tokens of each key, sorted and comma-joined."""
+    return df.groupBy(key).agg(F.array_join(F.array_sort(F.collect_set(token)), ",").alias(token))
+
+
+def bucket_columns(df: DataFrame, spec: dict[str, tuple[str, list[float]]]) -> DataFrame:
+    """Bucket many columns by fixed cuts in one projection.
+
+    ``spec`` maps a column to (kind, cuts): kind 'number' gives the token
+    ``<column>_<bucket>`` (NULL when the value is missing), kind 'list' the sorted token
+    set of a weighted list. The bucketed columns are dropped and ``<column>_bucketed``
+    appended in spec order; the other columns stay in front.
+    """
+    keep = [c for c in df.columns if c not in spec]
+    out = []
+    for c, (kind, cuts) in spec.items():
+        lit = _cuts_literal(cuts)
+        if kind == "list":
+            out.append(list_tokens(F.col(c), lit).alias(f"{c}_bucketed"))
+        else:
+            out.append(scalar_token(c, decimal_or_null(F.col(c)), lit).alias(f"{c}_bucketed"))
+    return df.select(*keep, *out)
+
+
+def quantile_columns(df: DataFrame, spec: dict[str, tuple[str, int]]) -> DataFrame:
+    """Bucket many columns by exact equal-frequency cuts fitted per day and column.
+
+    ``spec`` maps a column to (kind, buckets) with kind 'number' or 'list' (a list column
+    has one set of cuts pooled over its names). ``df`` has a ``dt`` column. Layout as in
+    :func:`bucket_columns`.
+    """
+    keep = [c for c in df.columns if c not in spec]
+    nums = [c for c, (kind, _) in spec.items() if kind != "list"]
+    lists = [c for c, (kind, _) in spec.items() if kind == "list"]
+    cut_tables = []
+    for k in sorted({b for _, b in spec.values()}):
+        n = [c for c in nums if spec[c][1] == k]
+        ls = [c for c in lists if spec[c][1] == k]
+        vals = None
+        if n:
+            vals = numeric_values_long(df, n)
+        if ls:
+            lv = list_values_long(df, ls)
+            vals = lv if vals is None else vals.unionByName(lv)
+        cut_tables.append(cut_table(vals, k))
+    cuts = cut_tables[0]
+    for t in cut_tables[1:]:
+        cuts = cuts.unionByName(t)
+    j = _with_day_cuts(df, cuts)
+    out = []
+    for c, (kind, _) in spec.items():
+        if kind == "list":
+            out.append(list_tokens(F.col(c), F.col("cut_map")[c]).alias(f"{c}_bucketed"))
+        else:
+            out.append(scalar_token(c, decimal_or_null(F.col(c)), F.col("cut_map")[c]).alias(f"{c}_bucketed"))
+    return j.select(*keep, *out)

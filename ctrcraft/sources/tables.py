@@ -41,3 +41,8 @@ def latest_day(df: DataFrame) -> str | None:
 def days(df: DataFrame) -> list[str]:
     """All distinct days, ascending. One row per day reaches the driver."""
     return [r["dt"] for r in df.select("dt").where(F.col("dt").isNotNull()).distinct().orderBy("dt").collect()]
+
+
+def scan_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
+    """Any SQL query as an entity table (key first, then feature columns)."""
+    return spark.sql(query, args) if args else spark.sql(query)

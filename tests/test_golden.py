@@ -154,3 +154,22 @@ def test_split_and_class_cap_are_stable(spark):
     for lab in (0, 1):
         ids = sorted((hashlib.md5(f"42:{i}".encode()).hexdigest(), i) for i in range(50) if i % 2 == lab)[:7]
         assert {i for _, i in ids} == {r["sample_id"] for r in capped if r["label"] == lab}
+
+
+def test_spec_driven_bucketing_matches_the_column_operators(spark):
+    # made-up entity rows for the test, one of them with junk values
+    df = spark.createDataFrame(
+        [("d", "c1", "9", "style_1:29,style_2:30"), ("d", "c2", "100", "style_3:90,x:n/a"), ("d", "c3", "NaN", "-1")],
+        "dt string, cid string, vvcnt string, style_clicks string",
+    )
+    fixed = D.bucket_columns(df, {"vvcnt": ("number", [10.0, 100.0]), "style_clicks": ("list", [30.0, 60.0, 90.0])})
+    assert fixed.columns == ["dt", "cid", "vvcnt_bucketed", "style_clicks_bucketed"]
+    got = {r["cid"]: (r["vvcnt_bucketed"], r["style_clicks_bucketed"]) for r in fixed.collect()}
+    assert got == {"c1": ("vvcnt_0", ["style_1_0", "style_2_1"]), "c2": ("vvcnt_2", ["style_3_3"]), "c3": (None, [])}
+    q = D.quantile_columns(df, {"vvcnt": ("number", 5), "style_clicks": ("list", 5)})
+    assert q.columns == ["dt", "cid", "vvcnt_bucketed", "style_clicks_bucketed"]
+    assert {r["cid"]: r["vvcnt_bucketed"] for r in q.collect()} == {"c1": "vvcnt_1", "c2": "vvcnt_2", "c3": None}
+    ex = D.explode_weighted(df, "cid", "style_clicks").where("cid = 'c2'").collect()
+    assert [(r["name"], r["value"]) for r in ex] == [("style_3", 90.0), ("x", None)]
+    toks = D.collect_tokens(spark.createDataFrame([("u", "b"), ("u", "a"), ("u", "b")], "k string, t string"), "k", "t").collect()
+    assert toks[0]["t"] == "a,b"
