@@ -243,3 +243,41 @@ def user_feature_messages_query(spark: SparkSession, tables_dir: str) -> DataFra
     prof, dic, day = _user_inputs(spark, tables_dir)
     rows = complete_profile_rows(prof.where(F.col("dt") == day))
     return entity_feature_messages(encode_users(user_tokens(rows, None), dic.where(F.col("dt") == day)), "uid", USER_CELLS)
+
+
+# ---------------------------------------------------------------- any entity table
+
+
+def encode_entity_job(
+    spark: SparkSession, entities: DataFrame, key: str, day: str, dictionary: DataFrame, root: str,
+    spec: dict[str, tuple], quantile: bool = False, allow: DataFrame | None = None, publish: bool = True,
+    table: str = "entity_features",
+) -> DataFrame:
+    """Encode one day of any entity table: a key column, bucketed columns and token columns.
+
+    ``entities`` may come from any query (see ``sources.tables.scan_sql``); without a
+    ``dt`` column all its rows belong to ``day``. ``spec`` maps columns to
+    (kind, cuts) for fixed cuts, or to (kind, buckets) with ``quantile=True``; kind is
+    'number' or 'list'. Every other column is a comma-separated token list. Rows of a
+    key with differing rows are quarantined; the encoded rows (key, token columns,
+    ``<col>_bucketed`` in spec order) replace the day in ``root/<table>``; with
+    ``publish`` the c2f (key ``cid``) or u2f messages then replace that day's messages.
+    """
+    rows_day = entities.where(F.col("dt") == day) if "dt" in entities.columns else entities.withColumn("dt", F.lit(day))
+    versions = materialize(key_versions(rows_day, ["dt", key]))
+    write_days(conflicts_of(versions, ["dt", key]), f"{root}/quarantine/{table}", [day])
+    rows = kept_rows(versions, ["dt", key])
+    bucketed = D.quantile_columns(rows, spec) if quantile else D.bucket_columns(rows, spec)
+    tokens = [c for c in rows.columns if c not in spec and c not in ("dt", key)]
+    cells: dict[str, Column] = {c: token_list(F.col(c)) for c in tokens}
+    for c, (kind, _) in spec.items():
+        cells[f"{c}_bucketed"] = F.col(f"{c}_bucketed") if kind == "list" else token_list(F.col(f"{c}_bucketed"))
+    names = list(cells)
+    encoded = drop_empty(encode_cells(bucketed, ["dt", key], cells, dictionary.where(F.col("dt") == day), allow=allow), names)
+    write_days(encoded.select("dt", key, *names), f"{root}/{table}", [day])
+    stored = read_stored(spark, f"{root}/{table}", encoded.select(key, *names).schema).where(F.col("dt") == day)
+    if publish:
+        msgs = entity_feature_messages(stored, key, names, keep=["dt"])
+        mtype = "c2f" if key == "cid" else "u2f"
+        merge_outbox(spark, f"{root}/outbox", msgs.select("dt", F.col(key).alias("key"), "value"), mtype, [day], whole_days=True)
+    return stored

@@ -173,3 +173,23 @@ def test_spec_driven_bucketing_matches_the_column_operators(spark):
     assert [(r["name"], r["value"]) for r in ex] == [("style_3", 90.0), ("x", None)]
     toks = D.collect_tokens(spark.createDataFrame([("u", "b"), ("u", "a"), ("u", "b")], "k string, t string"), "k", "t").collect()
     assert toks[0]["t"] == "a,b"
+
+
+def test_generic_entity_job_reproduces_the_card_job(spark, sf0001):
+    import tempfile
+
+    from ctrcraft.plans import encode_jobs
+    from ctrcraft.sources.tables import read_table, scan_sql
+
+    raw = read_table(spark, sf0001, "card_feature_raw")
+    dic = read_table(spark, sf0001, "feature_code")
+    raw.createOrReplaceTempView("cards_for_test")
+    entities = scan_sql(spark, "SELECT * FROM cards_for_test")
+    spec = {c: ("number", 5) for c in ["displaycnt", "vvcnt", "vvsec", "funclickcnt", "conclickcnt"]}
+    day = "2026-10-05"
+    generic = encode_jobs.encode_entity_job(
+        spark, entities, "cid", day, dic, tempfile.mkdtemp(prefix="run-", dir="/tmp"), spec, quantile=True, table="cards"
+    )
+    card = encode_jobs.card_feature_encode_job(spark, raw, dic, day, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert generic.columns == card.columns
+    assert sorted(tuple(r) for r in generic.collect()) == sorted(tuple(r) for r in card.collect())
