@@ -6,18 +6,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ctrcraft.llm.words import AS_IS, NOT_SPACE, Words, blocks
-from ctrcraft.sources.workspace import stored
 
 # Words in the shortest passage that counts as repeated.
 LENGTH = 13
 # Windows gathered in a task before they are compared and handed on.
 GATHERED = 1_000_000
 
-WINDOWS = "key long, doc_id long, start int, repeated boolean"
+# ``start`` is the window's first word, or -1 - start if the window is known to be repeated.
+WINDOWS = "key long, doc_id long, start int"
 
 
 def _anchors(words: Words, length: int, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +65,8 @@ def _combined(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], both_e
         for k, d, s, r in rows:
             # Marked rows need no partner: their key is free to spread them.
             k = np.where(r, d * 1_000_003 + s, k.view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(d), pa.array(s.astype(np.int32)), pa.array(r)], ["key", "doc_id", "start", "repeated"])
+            s = np.where(r, -1 - s, s).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(d), pa.array(s)], ["key", "doc_id", "start"])
 
     held, n = [], 0
     for part in parts:
@@ -79,7 +81,8 @@ def _combined(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], both_e
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, int, Words]]:
     for batch in batches:
-        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+        # Documents without an id come last, so none is taken for the origin of a passage.
+        ids = pc.fill_null(batch["doc_id"], 2**63 - 1).to_numpy()
         for first, data, offsets in blocks(batch["text"]):
             yield batch, ids, first, Words(data, offsets, NOT_SPACE, AS_IS)
 
@@ -161,20 +164,20 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     where texts differ under one id, a run found in one of them goes from the same place in all.
     """
     texts = docs.select("doc_id", "text")
-    named = texts.where("doc_id is not null")
 
-    def repeats(windows: DataFrame, test) -> DataFrame:
+    def repeats(windows: DataFrame, test: Callable[[WindowSpec], Column]) -> DataFrame:
         # Lots leave one row of a key each at most, so no key is large here.
-        by_key = Window.partitionBy("key")
-        judged = windows.withColumn("_repeated", F.col("repeated") | test(by_key))
-        return judged.where("_repeated").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+        judged = windows.withColumn("_repeated", (F.col("start") < 0) | test(Window.partitionBy("key")))
+        start = F.when(F.col("start") < 0, -1 - F.col("start")).otherwise(F.col("start"))
+        return judged.where("_repeated").groupBy("doc_id").agg(F.collect_set(start).alias("starts"))
 
-    half = repeats(named.mapInArrow(_half_windows(length), WINDOWS), lambda w: F.min("doc_id").over(w) < F.max("doc_id").over(w))
+    half = repeats(texts.mapInArrow(_half_windows(length), WINDOWS), lambda w: F.min("doc_id").over(w) < F.max("doc_id").over(w))
+    # Both joins take all texts by their ids, so that Spark deals the texts out only once.
     full = repeats(
-        named.join(half, "doc_id").mapInArrow(_full_windows(length), WINDOWS),
-        lambda w: F.col("doc_id") > F.min(F.when(~F.col("repeated"), F.col("doc_id"))).over(w),
+        texts.join(half, "doc_id", "left").mapInArrow(_full_windows(length), WINDOWS),
+        lambda w: F.col("doc_id") > F.min("doc_id").over(w),
     )
-    return texts.join(stored(full), "doc_id", "left").mapInArrow(
+    return texts.join(full, "doc_id", "left").mapInArrow(
         _kept_words(length), "doc_id long, n_words long, n_removed long, kept string"
     )
 
