@@ -129,10 +129,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, recall: floa
         links = stored(linked_pairs(members, same.select("id", "weight", "embedding"), compare))
     groups = components(links.select("id", "root"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    found = stored(classes.join(counts, "id", "left").join(groups, "id", "left").select(
+    found = classes.join(counts, "id", "left").join(groups, "id", "left").select(
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
-    ))
-    linked = stored(rows.join(found, "embedding").select(F.col("vec_id").alias("id"), "n_links", "component_id"))
+    )
+    linked = rows.join(found, "embedding").select(F.col("vec_id").alias("id"), "n_links", "component_id")
     return vectors.select("vec_id").join(linked, F.col("vec_id") == F.col("id"), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"),

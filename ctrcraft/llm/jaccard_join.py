@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrcraft.llm.links import components, linked_pairs, spread
+from ctrcraft.llm.links import components, linked_pairs
 from ctrcraft.llm.words import ALPHANUMERIC, LOWER_CASE, Words, blocks, mixed_bits
 from ctrcraft.sources.workspace import stored
 
@@ -22,7 +23,7 @@ TARGET_RECALL = 0.999
 TOKENS = 24
 BRANCHES = 2
 # Buckets up to this size are compared as they are, larger ones split further.
-SMALL_BUCKET = 32
+SMALL_BUCKET = 128
 # A bucket of which a child keeps this share holds copies: splitting it would not end.
 COPIES_SHARE = 0.7
 
@@ -96,31 +97,25 @@ def chosen_paths(sets: DataFrame, runs: int) -> DataFrame:
     copies, which no token splits, stays as it is.
     """
 
-    def split(path, prefix):
-        at = [F.pmod(F.xxhash64(path, F.lit(b)), F.lit(TOKENS)).cast("int") for b in range(BRANCHES)]
-        return F.explode(F.array(*[F.xxhash64(path, a, F.get("tokens", a)) for a in at])).alias(prefix)
+    def split(path: Column) -> Column:
+        at = [F.pmod(F.xxhash64(path) + F.lit(b * (TOKENS // BRANCHES)), F.lit(TOKENS)).cast("int") for b in range(BRANCHES)]
+        return F.explode(F.array(*[F.xxhash64(path, a, F.get("tokens", a)) for a in at]))
 
-    roots = F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run")
-    nodes = sets.select("id", "tokens", roots).select("id", "tokens", split(F.col("run"), "bucket"))
+    nodes = sets.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs)))).select("id", split(F.col("run")).alias("bucket"))
     done = []
     while True:
-        nodes = stored(nodes.distinct())
-        sizes = nodes.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        sizes = stored(sizes)
-        if not sizes.where(F.col("n") > SMALL_BUCKET).count():
+        nodes = stored(nodes)
+        sizes = stored(nodes.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+        large = sizes.where(F.col("n") > SMALL_BUCKET)
+        if large.isEmpty():
             done.append(nodes.join(sizes, "bucket").select("id", "bucket"))
-            break
-        large = nodes.join(sizes.where(F.col("n") > SMALL_BUCKET), "bucket")
-        children = large.select("id", "tokens", "bucket", "n", split(F.col("bucket"), "child"))
+            return reduce(DataFrame.union, done)
+        children = stored(nodes.join(large, "bucket").join(sets, "id").select("id", "bucket", "n", split(F.col("bucket")).alias("child")))
         most = children.groupBy("bucket", "n", "child").agg(F.count(F.lit(1)).alias("m")).groupBy("bucket", "n").agg(F.max("m").alias("m"))
         copies = stored(most.where(F.col("m") >= COPIES_SHARE * F.col("n")).select("bucket"))
-        final = stored(sizes.where(F.col("n") <= SMALL_BUCKET).select("bucket").union(copies))
+        final = sizes.where(F.col("n") <= SMALL_BUCKET).select("bucket").union(copies)
         done.append(nodes.join(final, "bucket").select("id", "bucket"))
-        nodes = children.join(copies, "bucket", "left_anti").select("id", "tokens", F.col("child").alias("bucket"))
-    found = done[0]
-    for more in done[1:]:
-        found = found.union(more)
-    return found
+        nodes = children.join(copies, "bucket", "left_anti").select("id", F.col("child").alias("bucket"))
 
 
 def _similar(threshold: float):
@@ -160,11 +155,11 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, jaccard: float = MIN_JA
     with equal sets are one class, named by its smallest id; only classes are compared with
     each other. ``n_links`` counts all documents linked to a document, copies included, and
     ``group_id`` is the smallest id that links lead to. Documents without words, and null
-    texts, link with nothing. Rows that share an id count as one if their sets are equal.
+    texts, link with nothing. Repeated rows count as copies of each other.
     A pair at the threshold is missed with a probability of 1 - ``recall`` at most, pairs
     above it more rarely.
     """
-    sets = stored(token_table(docs, n).distinct())
+    sets = stored(token_table(docs, n))
     key = ["set_a", "set_b", "size"]
     classes = stored(sets.groupBy(*key).agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("weight"), F.min("tokens").alias("tokens")))
     items = classes.select(F.col("class_id").alias("id"), "tokens")
@@ -183,12 +178,12 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, jaccard: float = MIN_JA
     links = stored(linked_pairs(paths, content, _similar(jaccard)))
     groups = components(links.select("id", "root"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    found = stored(
+    found = (
         classes.join(counts, F.col("class_id") == counts["id"], "left").drop("id")
         .join(groups, F.col("class_id") == groups["id"], "left")
         .select(*key, "class_id", F.coalesce("component", "class_id").alias("group_id"), (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
     )
-    per_doc = stored(sets.select("id", *key).join(found, key).select("id", "class_id", "group_id", "n_links").dropDuplicates(["id"]))
+    per_doc = sets.select("id", *key).join(found, key).select("id", "class_id", "group_id", "n_links").dropDuplicates(["id"])
     return docs.select("doc_id").join(per_doc, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("group_id", "doc_id").alias("group_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -36,7 +36,7 @@ def linked_pairs(members: DataFrame, content: DataFrame, compare: Compare) -> Da
         F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who")
     ).where("n > 1")
     # Buckets with the same items find the same pairs; one of them is enough.
-    kept = stored(sizes.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "n"))
+    kept = sizes.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
     lists = members.join(kept, "bucket").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("bucket", "n"))).alias("buckets"))
     placed = content.join(lists, "id").withColumn("at", F.explode("buckets"))
     blocks = F.ceil(F.col("at.n") / BLOCK).cast("int")
@@ -132,7 +132,7 @@ def components(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select("root", "id"))
         least = lambda df: spread(df.groupBy("id").agg(F.min("root").alias("least")))
         large = both.join(least(both), "id").where("root > id").select(F.col("root").alias("id"), F.least("least", "id").alias("root"))
-        large = stored(tree(large))
+        large = tree(large)
         small = large.join(least(large), "id").select(
             F.when(F.col("root") == F.col("least"), F.col("id")).otherwise(F.col("root")).alias("id"), F.col("least").alias("root")
         )
