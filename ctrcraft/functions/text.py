@@ -41,6 +41,11 @@ def integer_or_null(text) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
+def stripped(text) -> Column:
+    """The text without white space of any kind around it."""
+    return F.btrim(_col(text), F.lit(" \t\n\r\f\v"))
+
+
 def entries(cell) -> Column:
     """Non-empty comma-separated entries of a cell; NULL stays NULL."""
     return F.filter(F.split(_col(cell), ","), lambda e: e != "")

@@ -145,4 +145,4 @@ def binned_roc_area(scored: DataFrame, bins: int = 1000, score: str = "probabili
     w = Window.orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = binned.withColumn("tp", F.sum("a").over(w))
     agg = cum.agg(F.sum(F.col("b") * (F.col("tp") - F.col("a") / 2)).alias("_s"), F.sum("a").alias("P"), F.sum("b").alias("Q"))
-    return agg.select((F.col("_s") / (F.col("P") * F.col("Q"))).alias("auc_roc"))
+    return agg.select((F.col("_s") / F.nullif(F.col("P") * F.col("Q"), F.lit(0))).alias("auc_roc"))

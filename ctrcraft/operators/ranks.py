@@ -11,15 +11,16 @@ the small table of block totals. The result is exact, whatever the blocks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.sources.workspace import ensure_checkpoint_dir, materialize
 
-DEFAULT_BLOCKS = 256
-# Largest group ordered by a single window; bigger groups are split into blocks.
-WINDOW_MAX_ROWS = 2_000_000
+# Rows of the largest group that one block, and so one task, orders on average.
+ROWS_PER_BLOCK = 250_000
 # Relative rank error of percentile_approx is 1 / accuracy.
 BOUND_ACCURACY = 10_000
 
@@ -30,24 +31,20 @@ def running_totals(
     order_cols: list[Column | str],
     block_key: Column,
     amounts: list[str],
-    blocks: int = DEFAULT_BLOCKS,
-    max_group_rows: int | None = None,
+    rows_per_block: int = ROWS_PER_BLOCK,
     checkpoint_input: bool = True,
 ) -> DataFrame:
     """Adds ``<amount>_upto``: the sum of ``amount`` over the rows up to and including each row.
 
     Rows are ordered within each group by ``order_cols``, which must make the order
     total. ``block_key`` is a numeric column that never decreases along that order.
-    When a count shows that no group exceeds ``max_group_rows`` rows, one ordered window
-    per group does the work; larger groups are cut into blocks as described above.
+    Groups are cut into blocks as described above, as many as give the largest group
+    ``rows_per_block`` rows in each.
     The input and the small table of block bounds (one row per group) are checkpointed
     to the shared folder, so every later use, and any recomputation after a lost
     executor, sees the same rows and the same block of each row.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    if max_group_rows is None:
-        max_group_rows = WINDOW_MAX_ROWS
-    fractions = [i / blocks for i in range(1, blocks)]
     keys = group_cols or ["_one"]
     keyed = df.withColumn("_bk", block_key.cast("double"))
     if not group_cols:
@@ -57,13 +54,11 @@ def running_totals(
     if checkpoint_input:
         keyed = materialize(keyed)
     largest = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()["m"] or 0
-    if largest <= max_group_rows:
-        # Every group is proven small enough for one ordered window per group.
-        whole = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return keyed.select(*[c for c in df.columns], *[F.sum(a).over(whole).alias(f"{a}_upto") for a in amounts])
+    blocks = max(2, math.ceil(largest / rows_per_block))
+    fractions = [i / blocks for i in range(1, blocks)]
     bounds = (
         keyed.groupBy(*keys)
-        .agg(F.percentile_approx("_bk", fractions, BOUND_ACCURACY).alias("_bounds"))
+        .agg(F.percentile_approx("_bk", fractions, max(BOUND_ACCURACY, 10 * blocks)).alias("_bounds"))
         .checkpoint(eager=True)
     )
     blocked = keyed.join(broadcast_if_small(bounds, 100_000), keys, "inner")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ctrcraft.functions.text import decimal_or_null, round4, weighted_entries
+from ctrcraft.functions.text import decimal_or_null, integer_or_null, round4, stripped, weighted_entries
 from ctrcraft.operators.dedupe import single_rows
 
 SIDES = (("clicks", "style_clicks"), ("atimes", "style_atimes"))
@@ -200,11 +200,13 @@ def usable_ranks(ranks: DataFrame) -> DataFrame:
 
     Null, empty, non-numeric and negative ranks are dropped; one row per distinct triple.
     """
-    num = decimal_or_null(F.trim(F.col("sorting")))
+    text = stripped("sorting")
+    num = decimal_or_null(text)
     return (
-        ranks.select("dt", "aid", num.alias("_num"))
+        # Whole numbers are read as such: a double would change those above 2**53.
+        ranks.select("dt", "aid", num.alias("_num"), integer_or_null(text).alias("_whole"))
         .where(F.col("_num").isNotNull() & (F.col("_num") >= 0))
-        .select("dt", "aid", F.col("_num").try_cast("bigint").alias("sorting"))
+        .select("dt", "aid", F.coalesce("_whole", F.col("_num").try_cast("bigint")).alias("sorting"))
         .where(F.col("sorting").isNotNull())
         .distinct()
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrcraft.functions.text import DECIMAL_PATTERN, integer_or_null, numbered_entries, split_pair, weighted_entries
+from ctrcraft.functions.text import DECIMAL_PATTERN, integer_or_null, numbered_entries, split_pair, stripped, weighted_entries
 from ctrcraft.operators import discretize as D
 from ctrcraft.operators.dedupe import conflicting_keys, single_rows
 from ctrcraft.operators.encode import encode_cells, id_conflicts, latest_ids, token_list
@@ -48,7 +48,7 @@ def complete_profile_rows(profile: DataFrame) -> DataFrame:
 def read_allow_list(lines: DataFrame) -> DataFrame:
     """(id): distinct ids of allow-list lines; entries are trimmed, non-integers ignored."""
     ids = lines.select(F.explode(F.split(F.col("line"), ",")).alias("_e")).select(
-        integer_or_null(F.trim(F.col("_e"))).alias("id")
+        integer_or_null(stripped("_e")).alias("id")
     )
     return ids.where(F.col("id").isNotNull()).distinct()
 

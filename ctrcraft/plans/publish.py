@@ -1,12 +1,12 @@
 """Delivering outbox messages to the message queue that serving consumes.
 
 The outbox is the durable record of what should be sent: one row per
-(dt, mtype, key). Delivery reads the days that have not been delivered yet and
-either hands each partition's messages to a caller-supplied queue client
-(``send``), or, by default, writes them as JSON lines into a spool folder per
-day and type, which the queue's file forwarder picks up. A day is logged as
-delivered only after all of its messages went out, so a restart resends
-undelivered days (at-least-once; consumers de-duplicate on (mtype, key)).
+(dt, mtype, key). Delivery takes the messages whose key and content have not been
+delivered yet and either hands each partition's messages to a caller-supplied queue
+client (``send``), or, by default, adds them as JSON lines to a spool folder per day
+and type, which the queue's file forwarder picks up. Messages are logged as delivered
+only after all of them went out, so a restart resends them (at-least-once; consumers
+de-duplicate on (mtype, key)).
 """
 
 from __future__ import annotations
@@ -19,39 +19,40 @@ from pyspark.sql import functions as F
 
 from ctrcraft.plans import encode_jobs as E
 from ctrcraft.plans import recall as R
-from ctrcraft.sinks.store import done_days, mark_done, read_outbox
+from ctrcraft.sinks.store import read_outbox
 from ctrcraft.sources.tables import days, read_table
-from ctrcraft.sources.workspace import workspace
+from ctrcraft.sources.workspace import stored, workspace
 
 Sender = Callable[[Iterable[Row]], None]
 
 
+DELIVERED = "dt string, mtype string, key string, content bigint"
+
+
 def publish_outbox(spark: SparkSession, outbox_root: str, spool_root: str, progress_root: str, send: Sender | None = None) -> DataFrame:
-    """Deliver every undelivered day of the outbox; returns the delivery log (dt, mtype, messages)."""
-    outbox = read_outbox(spark, outbox_root)
-    delivered = done_days(spark, progress_root, "publish")
-    pending = [r["dt"] for r in outbox.select("dt").distinct().collect() if r["dt"] not in delivered]
-    if pending:
-        todo = outbox.where(F.col("dt").isin(pending))
+    """Deliver every new or changed message of the outbox; returns (dt, mtype, messages) delivered so far."""
+    log = f"{progress_root}/delivered"
+
+    def delivered() -> DataFrame:
+        try:
+            return spark.read.schema(DELIVERED).parquet(log)
+        except AnalysisException:
+            return spark.createDataFrame([], DELIVERED)
+
+    keys = ["dt", "mtype", "key", "content"]
+    outbox = read_outbox(spark, outbox_root).withColumn("content", F.xxhash64("value"))
+    todo = stored(outbox.join(delivered(), keys, "left_anti"))
+    if not todo.isEmpty():
         if send is None:
-            (
-                todo.select("dt", "mtype", "value").write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "mtype").text(spool_root)
-            )
+            todo.select("dt", "mtype", "value").write.mode("append").partitionBy("dt", "mtype").text(spool_root)
         else:
             todo.foreachPartition(send)
-        counts = todo.groupBy("dt", "mtype").agg(F.count(F.lit(1)).alias("messages"))
-        counts.write.mode("append").parquet(f"{progress_root}/publish_log")
-        mark_done(spark, progress_root, "publish", pending)
-    try:
-        log = spark.read.parquet(f"{progress_root}/publish_log")
-    except AnalysisException:
-        return spark.createDataFrame([], "dt string, mtype string, messages bigint")
-    return log.groupBy("dt", "mtype").agg(F.max("messages").alias("messages"))
+        todo.select(*keys).write.mode("append").parquet(log)
+    return delivered().groupBy("dt", "mtype").agg(F.count_distinct("key").alias("messages"))
 
 
 def queue_message_publish_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fill the outbox with every day's u2p, p2c and c2f messages, then deliver them to the spool."""
+    """Fill the outbox with every day's u2p, p2c, c2f and u2f messages, then deliver them to the spool."""
     ws = workspace(spark, tables_dir)
     profile = read_table(spark, tables_dir, "user_tag_profile")
     cands = read_table(spark, tables_dir, "tag_card_candidates")
@@ -59,5 +60,7 @@ def queue_message_publish_query(spark: SparkSession, tables_dir: str) -> DataFra
     root = f"{ws}/publish"
     R.user_tag_recall_job(spark, profile, days(profile), f"{root}/outbox", store_root=root)
     R.tag_card_recall_job(spark, cands, days(cands), f"{root}/outbox", store_root=root)
-    E.card_feature_encode_job(spark, raw, read_table(spark, tables_dir, "feature_code"), days(raw), root)
+    dictionary = read_table(spark, tables_dir, "feature_code")
+    E.card_feature_encode_job(spark, raw, dictionary, days(raw), root)
+    E.user_feature_encode_job(spark, profile, dictionary, days(profile), root)
     return publish_outbox(spark, f"{root}/outbox", f"{root}/spool", f"{root}/progress")

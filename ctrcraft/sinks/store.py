@@ -16,48 +16,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ctrcraft.sources.workspace import materialize
+from ctrcraft.sources.workspace import materialize, stored
 
 
 def day_path(table_root: str, day: str) -> str:
     return f"{table_root}/dt={day}"
 
 
-def write_day(df: DataFrame, table_root: str, day: str) -> None:
-    """Replace partition ``dt=day`` of the Parquet table at ``table_root`` with ``df``.
-
-    The overwrite names its partition, so an empty result clears the day and other days
-    are left alone. A ``dt`` column in ``df`` is not stored (the folder holds it).
-    """
-    out = df.drop("dt") if "dt" in df.columns else df
-    out.write.mode("overwrite").parquet(day_path(table_root, day))
-
-
 def write_days(df: DataFrame, table_root: str, days: list[str], fmt: str = "parquet") -> None:
     """Replace the partitions ``dt=d`` for every d in ``days`` with the rows of ``df`` (which has ``dt``).
 
-    One job writes all days (dynamic partition overwrite replaces exactly the days that
-    receive rows); a listed day without rows is then cleared by an empty static overwrite,
-    so every listed day ends up holding exactly its rows. Other days are untouched.
+    The days with rows are replaced by one job (dynamic partition overwrite); a listed day
+    without new rows is then cleared, whatever it held before, so every listed day ends up
+    holding exactly its rows. Other days are untouched.
     """
-    rows = df.where(F.col("dt").isin(list(days)))
+    rows = stored(df.where(F.col("dt").isin(list(days))))
+    filled = {str(r["dt"]) for r in rows.select("dt").distinct().collect()}
     (
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt").format(fmt).save(table_root)
     )
-    try:
-        probe = rows.sparkSession.read.format("text").load(table_root) if fmt == "text" else rows.sparkSession.read.parquet(table_root)
-        written = {str(r[0]) for r in probe.where(F.col("dt").cast("string").isin(list(days))).select(F.col("dt").cast("string")).distinct().collect()}
-    except AnalysisException:
-        written = set()
     empty = rows.where(F.lit(False)).drop("dt")
     for d in days:
-        if d not in written:
+        if d not in filled:
             empty.write.mode("overwrite").format(fmt).save(day_path(table_root, d))
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a finished table is there already, which then stays."""
+    try:
+        df.sparkSession.read.parquet(path)
+    except AnalysisException:
+        df.write.mode("overwrite").parquet(path)
+
+
 def read_stored(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
-    """All stored days of a table written by :func:`write_day` / :func:`write_days`, ``dt`` as a string.
+    """All stored days of a table written by :func:`write_days`, ``dt`` as a string.
 
     ``schema`` is the stored schema without ``dt``.
     """
@@ -135,8 +129,8 @@ def merge_outbox(spark: SparkSession, outbox_root: str, batch: DataFrame, mtype:
     if whole_days:
         merged = fresh
     else:
-        stored = read_outbox(spark, outbox_root).where((F.col("mtype") == mtype) & F.col("dt").isin(days)).select("dt", "key", "value")
-        merged = stored.join(fresh.select("dt", "key"), ["dt", "key"], "left_anti").unionByName(fresh)
+        kept = read_outbox(spark, outbox_root).where((F.col("mtype") == mtype) & F.col("dt").isin(days)).select("dt", "key", "value")
+        merged = kept.join(fresh.select("dt", "key"), ["dt", "key"], "left_anti").unionByName(fresh)
     merged = materialize(merged)
     (
         merged.withColumn("mtype", F.lit(mtype)).select("key", "value", "dt", "mtype").write.mode("overwrite")

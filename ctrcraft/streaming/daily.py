@@ -34,7 +34,7 @@ from ctrcraft.plans.features import card_rows
 from ctrcraft.plans.model import chi_square_scores
 from ctrcraft.plans.samples import export_days
 from ctrcraft.schema import CARD_COUNT_COLUMNS, CARD_FIXED_CUTS, CARD_TOKEN_COLUMNS
-from ctrcraft.sinks.store import merge_outbox, read_outbox, write_days
+from ctrcraft.sinks.store import merge_outbox, read_outbox, write_days, write_once
 from ctrcraft.sources.workspace import ensure_checkpoint_dir, materialize
 
 Recompute = Callable[[SparkSession, list[str], int], None]
@@ -109,7 +109,8 @@ def user_tag_stream(source: DataFrame, root: str) -> StreamingQuery:
         msgs = user_tag_messages(ranked).select("dt", F.col("uid").alias("key"), "value")
         sent = read_outbox(spark, f"{root}/outbox").where((F.col("mtype") == "u2p") & F.col("dt").isin(days)).select("dt", "key", "value")
         changed = materialize(msgs.join(sent, ["dt", "key", "value"], "left_anti"))
-        changed.write.mode("overwrite").parquet(f"{root}/sent/batch={batch_id}")
+        # A replayed batch finds nothing changed; what it sent the first time stays logged.
+        write_once(changed, f"{root}/sent/batch={batch_id}")
         # The outbox mirrors the days' current rankings: a withdrawn user's message goes.
         merge_outbox(spark, f"{root}/outbox", msgs, "u2p", days, whole_days=True)
 
@@ -155,7 +156,8 @@ def card_encode_stream(source: DataFrame, dictionary: DataFrame, root: str) -> S
         msgs = entity_feature_messages(enc, "cid", cells, keep=["dt"]).select("dt", F.col("cid").alias("key"), "value")
         sent = read_outbox(spark, f"{root}/outbox").where((F.col("mtype") == "c2f") & F.col("dt").isin(days)).select("dt", "key", "value")
         changed = materialize(msgs.join(sent, ["dt", "key", "value"], "left_anti"))
-        changed.write.mode("overwrite").parquet(f"{root}/sent/batch={batch_id}")
+        # A replayed batch finds nothing changed; what it sent the first time stays logged.
+        write_once(changed, f"{root}/sent/batch={batch_id}")
         merge_outbox(spark, f"{root}/outbox", msgs, "c2f", days, whole_days=True)
 
     return start_daily_stream(source, f"{root}/state", f"{root}/checkpoint", recompute)

@@ -47,7 +47,7 @@ def test_exact_cuts_of_one_to_ten(spark):
 def test_running_totals_match_a_plain_cumulative_sum(spark):
     rows = [("g%d" % (i % 3), i * 7 % 101, i % 5) for i in range(400)]
     df = spark.createDataFrame(rows, "g string, k int, n int")
-    out = running_totals(df, ["g"], ["k", "n"], F.col("k"), ["n"], blocks=7, max_group_rows=10).collect()
+    out = running_totals(df, ["g"], ["k", "n"], F.col("k"), ["n"], rows_per_block=20).collect()
     small = running_totals(df, ["g"], ["k", "n"], F.col("k"), ["n"]).collect()
     assert sorted(tuple(r) for r in small) == sorted(tuple(r) for r in out)
     expect = {}
