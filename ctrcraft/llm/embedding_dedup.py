@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrcraft.llm.links import components, linked_pairs
+from ctrcraft.llm.links import components, linked_pairs, shared_buckets
 from ctrcraft.sources.workspace import stored
 
 MIN_COSINE = 0.9
@@ -126,7 +126,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, recall: floa
             return lambda a, b: x[a] @ x[b].T >= cosine
 
         members = stored(same.mapInArrow(cells, "id long, bucket long"))
-        links = stored(linked_pairs(members, same.select("id", "weight", "embedding"), compare))
+        buckets = shared_buckets(members.withColumn("size", F.lit(1)))
+        links = stored(linked_pairs(same.select("id", "weight", "embedding").join(buckets, "id"), compare))
     groups = components(links.select("id", "root"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     found = classes.join(counts, "id", "left").join(groups, "id", "left").select(

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ctrcraft.llm.links import components, linked_pairs
+from ctrcraft.llm.links import components, linked_pairs, shared_buckets
 from ctrcraft.llm.words import ALPHANUMERIC, LOWER_CASE, Words, blocks, mixed_bits
 from ctrcraft.sources.workspace import stored
 
@@ -170,12 +170,15 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, jaccard: float = MIN_JA
             sets = [s.view(np.int64) for _, s in _sets(batch, n)]
             offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.concatenate(sets)) if sets else pa.array([], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["weight"], lists], ["id", "weight", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["weight"], batch["buckets"], lists], ["id", "weight", "buckets", "shingles"])
 
-    candidates = paths.select("id").distinct().join(classes.select(F.col("class_id").alias("id"), "weight"), "id")
+    known = classes.select(F.col("class_id").alias("id"), "weight", "size")
+    candidates = shared_buckets(paths.join(known, "id").select("id", "bucket", "size")).join(known.drop("size"), "id")
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id").dropDuplicates(["id"])
-    content = texts.select("id", "weight", "text").mapInArrow(shingles, "id long, weight long, shingles array<long>")
-    links = stored(linked_pairs(paths, content, _similar(jaccard)))
+    content = texts.select("id", "weight", "buckets", "text").mapInArrow(
+        shingles, "id long, weight long, buckets array<struct<bucket:long,blocks:int>>, shingles array<long>"
+    )
+    links = stored(linked_pairs(content, _similar(jaccard)))
     groups = components(links.select("id", "root"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     found = (

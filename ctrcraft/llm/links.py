@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ctrcraft.sources.workspace import stored
 
-# Items compared with each other at once. Larger buckets are cut into blocks of this size,
-# and every pair of blocks is a task's unit of work.
-BLOCK = 128
+# Items compared with each other at once, and the most that they may hold together (shingles,
+# for texts). Larger buckets are cut into blocks within both, and every pair of blocks is a
+# task's unit of work. An item is sent once for every block of its bucket, so blocks are as
+# large as a task's memory allows.
+BLOCK, BLOCK_CONTENT = 512, 400_000
 
 Compare = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
@@ -23,30 +25,38 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def linked_pairs(members: DataFrame, content: DataFrame, compare: Compare) -> DataFrame:
-    """Compares all items that share a bucket: rows of (id, links, root).
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """(id, buckets): for each item of ``members`` (id, bucket, size), its buckets with other items in them.
 
-    ``members`` has (id, bucket); ``content`` has (id, weight, ...) with what ``compare``
-    reads. ``compare`` takes a table of items and returns a function of two arrays of rows
-    that gives the matrix of similar pairs. Every pair is counted in the first bucket that it
-    shares, so an id's ``links`` add up to the weight of all items similar to it. ``root`` is
-    the smallest id that links within the bucket lead to. Pairs never leave a task.
+    Of buckets with the same items, which find the same pairs, only one is kept. ``buckets`` is
+    a sorted array of (bucket, blocks), where blocks is the number of parts to cut it into.
     """
     sizes = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who")
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("content"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("who")
     ).where("n > 1")
-    # Buckets with the same items find the same pairs; one of them is enough.
-    kept = sizes.groupBy("n", "who").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
-    lists = members.join(kept, "bucket").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("bucket", "n"))).alias("buckets"))
-    placed = content.join(lists, "id").withColumn("at", F.explode("buckets"))
-    blocks = F.ceil(F.col("at.n") / BLOCK).cast("int")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("content") / BLOCK_CONTENT)).cast("int")
+    kept = sizes.groupBy("n", "content", "who").agg(F.min("bucket").alias("bucket")).select("bucket", blocks.alias("blocks"))
+    return members.join(kept, "bucket").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("bucket", "blocks"))).alias("buckets"))
+
+
+def linked_pairs(items: DataFrame, compare: Compare) -> DataFrame:
+    """Compares all items that share a bucket: rows of (id, links, root).
+
+    ``items`` has (id, weight, buckets, ...), with the buckets of :func:`shared_buckets` and
+    what ``compare`` reads. ``compare`` takes a table of items and returns a function of two
+    arrays of rows that gives the matrix of similar pairs. Every pair is counted in the first
+    bucket that it shares, so an id's ``links`` add up to the weight of all items similar to
+    it. ``root`` is the smallest id that links within the bucket lead to. Pairs never leave a task.
+    """
+    placed = items.withColumn("at", F.explode("buckets"))
+    blocks = F.col("at.blocks")
     units = (
         placed.withColumn("buckets", F.col("buckets.bucket"))
         .withColumn("block", F.pmod(F.xxhash64("id", "at.bucket"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
             F.col("at.bucket").alias("bucket"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-            "block", "buckets", *content.columns,
+            "block", *items.columns,
         )
     )
     unit = ["bucket", "low", "high"]
