@@ -22,7 +22,7 @@ CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 # Distinct words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 class WordIds(dict):
