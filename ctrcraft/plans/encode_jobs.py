@@ -121,13 +121,13 @@ def card_encode_stored_cuts(spark: SparkSession, raw: DataFrame, dictionary: Dat
 
 
 def card_encode_backfill(spark: SparkSession, raw: DataFrame, dictionary: DataFrame, root: str, only_days: list[str] | None = None) -> DataFrame:
-    """Run the card encoding for every day not yet finished; returns the whole stored table."""
+    """Run the card encoding day by day for those not yet finished; returns the whole stored table."""
     finished = done_days(spark, f"{root}/progress", "card_encode")
     wanted = only_days if only_days is not None else all_days(raw)
-    pending = [d for d in wanted if d not in finished]
-    if pending:
-        card_feature_encode_job(spark, raw, dictionary, pending, root)
-        mark_done(spark, f"{root}/progress", "card_encode", pending)
+    for day in wanted:
+        if day not in finished:
+            card_feature_encode_job(spark, raw, dictionary, day, root)
+            mark_done(spark, f"{root}/progress", "card_encode", day)
     schema = _schema(spark, ", ".join(["cid string"] + [f"{c} string" for c in CARD_CELLS]))
     return read_stored(spark, f"{root}/card_features", schema)
 

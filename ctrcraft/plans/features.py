@@ -15,6 +15,7 @@ from ctrcraft.functions.text import DECIMAL_PATTERN, integer_or_null, numbered_e
 from ctrcraft.operators import discretize as D
 from ctrcraft.operators.dedupe import conflicting_keys, single_rows
 from ctrcraft.operators.encode import encode_cells, id_conflicts, latest_ids, token_list
+from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.operators.ranks import approx_cuts
 from ctrcraft.schema import CARD_COUNT_COLUMNS, CARD_FIXED_CUTS, CARD_TOKEN_COLUMNS, QUANTILE_BUCKETS, USER_LIST_COLUMNS, user_fixed_cuts
 from ctrcraft.sources.tables import read_table
@@ -151,8 +152,9 @@ def unknown_token_report_query(spark: SparkSession, tables_dir: str) -> DataFram
         "dt",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), token_list(F.col(c)).alias("t")) for c in CARD_TOKEN_COLUMNS])).alias("_c"),
     ).select("dt", F.col("_c.column").alias("column"), F.explode("_c.t").alias("token"))
-    known = latest_ids(read_table(spark, tables_dir, "feature_code")).select("dt", F.col("feature").alias("token"), F.lit(True).alias("_known"))
-    j = toks.join(known, ["dt", "token"], "left")
+    dictionary = read_table(spark, tables_dir, "feature_code")
+    known = latest_ids(dictionary).select("dt", F.col("feature").alias("token"), F.lit(True).alias("_known"))
+    j = toks.join(broadcast_if_small(known, bound_by=dictionary), ["dt", "token"], "left")
     unknown = F.col("_known").isNull()
     counts = j.groupBy("dt", "column").agg(
         F.count(F.lit(1)).alias("tokens"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrcraft.operators import recall as R
+from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.operators.messages import card_item_records, tag_card_messages, user_tag_messages
 from ctrcraft.schema import CARDS_PER_TAG, ITEMS_PER_CARD, TAGS_PER_USER
 from ctrcraft.sinks.store import mark_done, merge_outbox, read_outbox, read_stored, write_days, write_text_days
@@ -64,10 +65,14 @@ def user_card_candidates(profile: DataFrame, candidates: DataFrame) -> DataFrame
 
 
 def user_item_candidates(profile: DataFrame, candidates: DataFrame, members: DataFrame, ranks: DataFrame) -> DataFrame:
-    """(dt, uid, tag_rank, card_rank, item_rank, cid, aid): items reachable through top cards."""
+    """(dt, uid, tag_rank, card_rank, item_rank, cid, aid): items reachable through top cards.
+
+    A card that many users reach is a hot key of the last join, so the cards' items are
+    broadcast after a size check, or stored first so that the join can split it.
+    """
     uc = user_card_candidates(profile, candidates).select("dt", "uid", "tag_rank", "card_rank", "cid")
     items = card_top_items(members, ranks).select("dt", "cid", F.col("rank").alias("item_rank"), "aid")
-    return uc.join(items, ["dt", "cid"], "inner").select("dt", "uid", "tag_rank", "card_rank", "item_rank", "cid", "aid")
+    return uc.join(broadcast_if_small(items), ["dt", "cid"], "inner").select("dt", "uid", "tag_rank", "card_rank", "item_rank", "cid", "aid")
 
 
 # ---------------------------------------------------------------- daily jobs

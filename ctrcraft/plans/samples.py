@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ctrcraft.operators import samples as S
 from ctrcraft.operators.encode import latest_ids
+from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.operators.model import vector_indices
 from ctrcraft.operators.selection import cap_per_class
 from ctrcraft.schema import CLASS_CAP
@@ -51,16 +52,16 @@ def sample_libsvm_export_job(spark: SparkSession, samples: DataFrame, day: str,
 def export_backfill(spark: SparkSession, samples: DataFrame, out_root: str, progress_root: str, only_days: list[str] | None = None) -> DataFrame:
     """Export every day (or ``only_days``) not yet marked finished; returns all exported rows.
 
-    Pending days are exported together and marked finished only after all their files
-    are committed, so a run stopped within a day leaves it unmarked and the next run
-    replaces it whole; finished days are skipped.
+    Each day is marked finished as soon as its files are committed, so a run stopped within
+    a day leaves only that day unmarked and the next run replaces it whole; finished days
+    are skipped.
     """
     finished = done_days(spark, progress_root, "sample_export")
     wanted = only_days if only_days is not None else days(samples)
-    pending = [d for d in wanted if d not in finished]
-    if pending:
-        export_days(spark, samples, pending, out_root)
-        mark_done(spark, progress_root, "sample_export", pending)
+    for day in wanted:
+        if day not in finished:
+            export_days(spark, samples, [day], out_root)
+            mark_done(spark, progress_root, "sample_export", day)
     return read_stored(spark, f"{out_root}/lines", _schema(spark, EXPORT_SCHEMA)).select("dt", "sample_id", "label", "line")
 
 
@@ -82,7 +83,7 @@ def sample_sparse_vectors_query(spark: SparkSession, tables_dir: str) -> DataFra
     """(dt, sample_id, label, size, indices): binary sparse vectors of a day-wide width."""
     ids = S.sample_ids(read_table(spark, tables_dir, "ctr_samples"))
     widths = S.day_widths(ids, read_table(spark, tables_dir, "feature_code"))
-    return ids.join(widths, "dt", "inner").select(
+    return ids.join(broadcast_if_small(widths, 100_000), "dt", "inner").select(
         "dt", "sample_id", F.col("label").cast("double").alias("label"), "size",
         F.transform("ids", lambda i: i.cast("int")).alias("indices"),
     )

@@ -8,7 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.plans import encode_jobs, features, model, recall, samples
+from ctrcraft.sinks.store import done_days
 from ctrcraft.sources.tables import read_table
 
 
@@ -71,3 +73,44 @@ def test_card_encode_job_stores_day_and_outbox(spark, sf0001):
     # a rerun leaves one message per card
     encode_jobs.card_feature_encode_job(spark, raw, dic, "2026-10-03", root)
     assert read_outbox(spark, f"{root}/outbox").where("dt = '2026-10-03' and mtype = 'c2f'").count() == n
+
+
+def test_a_lookup_too_large_to_broadcast_lets_the_join_split_hot_keys(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 90_000, 1, 8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"), F.rand(1).alias("x"))
+        lookup = spark.range(90_000).groupBy(F.col("id").alias("k")).agg(F.max("id").alias("v"))
+        joined = rows.join(broadcast_if_small(lookup, max_rows=10), "k", "left")
+        assert len(joined.collect()) == 90_000
+        assert "skew=true" in _plan(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_backfill_that_fails_keeps_its_finished_days(spark, sf0001, monkeypatch):
+    table = read_table(spark, sf0001, "ctr_samples")
+    days = ["2026-10-01", "2026-10-02", "2026-10-03", "2026-10-04"]
+    root, exported, fail = tempfile.mkdtemp(prefix="run-", dir="/tmp"), [], True
+
+    def export(spark, rows, some, out_root):
+        if fail and some == days[2:3]:
+            raise RuntimeError("made-up failure on the third day")
+        exported.extend(some)
+
+    monkeypatch.setattr(samples, "export_days", export)
+    with pytest.raises(RuntimeError):
+        samples.export_backfill(spark, table, f"{root}/out", f"{root}/progress", days)
+    assert done_days(spark, f"{root}/progress", "sample_export") == set(days[:2])
+    fail = False
+    samples.export_backfill(spark, table, f"{root}/out", f"{root}/progress", days)
+    assert exported == days
