@@ -23,7 +23,7 @@ SMOOTHING, BYTE_PROBABILITY = 0.1, 1e-7
 # Longer words are read in parts of so many bytes.
 PART_BYTES = 32
 # Words whose probabilities are worked out at once, and those a task remembers.
-AT_ONCE, REMEMBERED = 20_000, 1_000_000
+AT_ONCE, REMEMBERED = 4_000, 100_000
 
 
 class PieceModel:
