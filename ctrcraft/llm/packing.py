@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ctrcraft.llm.numbering import numbered
 from ctrcraft.sources.workspace import stored
@@ -22,47 +23,50 @@ CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 # Distinct words whose ids a task remembers.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 
 
 class WordIds(dict):
     """Token ids of words, as little-endian bytes, for vocabularies that tokenise words alone.
 
     The ids of a text are those of its words between ASCII white space, one after the other,
-    as the vocabulary drops white space and joins nothing across it. So each distinct word is
-    tokenised once. Words in plain ASCII skip the tokenizer's general splitting rules, which
-    take most of its time: there they come down to the pattern below, in lower case.
+    as the vocabulary drops white space and case, and joins nothing across words. So each
+    distinct word is tokenised once. Words in Latin letters skip the tokenizer's general
+    normalising and splitting, which take most of its time: there they come down to the pattern
+    below, and the parts that it gives are remembered like words.
     """
 
-    parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9\s]+")
+    parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[0-9²³¹¼½¾]|(?:[^\w\x85\xa0]|_)+")
+    beyond_latin = re.compile(r"[^\x00-\u024f]|<\|")
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.part_ids: dict[str, bytes] = {}
+        # The vocabulary writes every byte as a visible character.
+        shown = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.signs = {c: shown(chr(c))[0][0] for c in range(0x250)}
 
     def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        lowered = text.lower()
+        if self.beyond_latin.search(lowered):
+            ids = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif (parts := self.parts.findall(lowered)) == [text]:
+            ids = self._packed([t.id for t in self.tokenizer.model.tokenize(text.translate(self.signs))])
+        else:
+            ids = b"".join([self[p.encode()] for p in parts])
         if len(self) >= REMEMBERED:
             self.clear()
-            self.part_ids.clear()
-        if word.isascii() and b"<|" not in word:
-            ids = b"".join([self.part_ids.get(p) or self._part(p) for p in self.parts.findall(word.decode().lower())])
-        else:
-            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(found)}I", *found)
         self[word] = ids
         return ids
 
-    def _part(self, part: str) -> bytes:
-        # Control characters have other signs in the vocabulary than themselves.
-        if part.isprintable():
-            found = [t.id for t in self.tokenizer.model.tokenize(part)]
-        else:
-            found = self.tokenizer.encode(part, add_special_tokens=False).ids
-        self.part_ids[part] = ids = struct.pack(f"<{len(found)}I", *found)
-        return ids
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def of_text(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        data = (text or "").encode()
+        # Names of special tokens keep their case.
+        return b"".join(map(self.__getitem__, (data if b"<|" in data else data.lower()).split()))
 
 
 _loaded: dict[str, WordIds] = {}
