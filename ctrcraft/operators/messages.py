@@ -66,6 +66,6 @@ def feature_message(mtype: str, key_name: str, key: Column, cells: list[str]) ->
 
 
 def entity_feature_messages(encoded: DataFrame, key: str, cells: list[str], keep: list[str] | None = None) -> DataFrame:
-    """(keep..., key, value): c2f when the key column is ``cid``, u2f for any other key."""
-    mtype = "c2f" if key == "cid" else "u2f"
-    return encoded.select(*(keep or []), key, feature_message(mtype, key, F.col(key), cells).alias("value"))
+    """(keep..., key, value): c2f when the key column is ``cid``, u2f with the field ``uid`` for any other key."""
+    mtype, field = ("c2f", "cid") if key == "cid" else ("u2f", "uid")
+    return encoded.select(*(keep or []), key, feature_message(mtype, field, F.col(key), cells).alias("value"))

@@ -9,6 +9,7 @@ whose running totals are distributed (see ``operators.ranks``).
 from __future__ import annotations
 
 import json
+import sys
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ctrcraft.operators.ranks import running_totals
+from ctrcraft.sources.workspace import materialize
 
 MAX_ITER = 200
 TOLERANCE = 1e-6
@@ -80,10 +82,14 @@ def loss_frame(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame
 
 
 def model_record(model: LogisticRegressionModel) -> str:
-    """Compact JSON of the weights: sparse when 1.5 * (non-zeros + 1) < size, else dense."""
+    """Compact JSON of the weights: sparse when 1.5 * (non-zeros + 1) < size, else dense.
+
+    A fit on samples of one class has an infinite intercept. JSON can't hold it, so the
+    largest double of its sign stands for it, which gives the same probabilities.
+    """
     coef = model.coefficients.toArray().tolist()
     size = len(coef)
-    b = float(model.intercept)
+    b = max(-sys.float_info.max, min(float(model.intercept), sys.float_info.max))
     nz = [(i, w) for i, w in enumerate(coef) if w != 0.0]
     if 1.5 * (len(nz) + 1) < size:
         rec = {"type": 0, "size": size, "indices": [i for i, _ in nz], "values": [w for _, w in nz], "intercept": b}
@@ -126,6 +132,25 @@ def area_metrics(scored: DataFrame, score: str = "probability", label: str = "la
     )
 
 
+def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """Predicted and observed click rates in ``groups`` groups of rising probability.
+
+    Samples ordered by probability and then id are cut into consecutive groups whose sizes
+    differ by at most one, larger ones first; with fewer samples than groups, each is a group
+    of its own. Positions come from distributed running totals.
+    """
+    rows = scored.select("sample_id", "label", "probability", F.lit(1).alias("n"))
+    placed = materialize(running_totals(rows, [], ["probability", "sample_id"], F.col("probability"), ["n"]))
+    size, larger = divmod(placed.count(), groups)
+    at, edge = F.col("n_upto") - 1, larger * (size + 1)
+    group = F.when(at < edge, F.floor(at / (size + 1))).otherwise(larger + F.floor((at - edge) / max(size, 1)))
+    return placed.groupBy((group + 1).cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("samples"), F.sum(F.col("label").cast("bigint")).alias("clicks"),
+        F.avg("label").alias("observed_rate"), F.avg("probability").alias("predicted_rate"),
+        F.min("probability").alias("min_probability"), F.max("probability").alias("max_probability"),
+    )
+
+
 def binned_roc_area(scored: DataFrame, bins: int = 1000, score: str = "probability", label: str = "label") -> DataFrame:
     """ROC area with scores coarsened into at most ``bins`` groups of consecutive scores.
 

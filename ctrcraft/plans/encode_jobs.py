@@ -259,14 +259,14 @@ def encode_entity_job(
     ``dt`` column all its rows belong to ``day``. ``spec`` maps columns to
     (kind, cuts) for fixed cuts, or to (kind, buckets) with ``quantile=True``; kind is
     'number' or 'list'. Every other column is a comma-separated token list. Rows of a
-    key with differing rows are quarantined; the encoded rows (key, token columns,
+    key with differing rows are quarantined, and rows with a null list are left out; the encoded rows (key, token columns,
     ``<col>_bucketed`` in spec order) replace the day in ``root/<table>``; with
     ``publish`` the c2f (key ``cid``) or u2f messages then replace that day's messages.
     """
     rows_day = entities.where(F.col("dt") == day) if "dt" in entities.columns else entities.withColumn("dt", F.lit(day))
     versions = materialize(key_versions(rows_day, ["dt", key]))
     write_days(conflicts_of(versions, ["dt", key]), f"{root}/quarantine/{table}", [day])
-    rows = kept_rows(versions, ["dt", key])
+    rows = kept_rows(versions, ["dt", key]).dropna(subset=[c for c, (kind, _) in spec.items() if kind == "list"] or [key])
     bucketed = D.quantile_columns(rows, spec) if quantile else D.bucket_columns(rows, spec)
     tokens = [c for c in rows.columns if c not in spec and c not in ("dt", key)]
     cells: dict[str, Column] = {c: token_list(F.col(c)) for c in tokens}
@@ -281,3 +281,28 @@ def encode_entity_job(
         mtype = "c2f" if key == "cid" else "u2f"
         merge_outbox(spark, f"{root}/outbox", msgs.select("dt", F.col(key).alias("key"), "value"), mtype, [day], whole_days=True)
     return stored
+
+
+# Per user: the types of the cards clicked that day, the style list and the number of samples.
+USER_ACTIVITY = """
+SELECT p.uid, t.typeid, p.style_clicks, CAST(n.samples AS STRING) AS displaycnt
+FROM {profile} p
+LEFT JOIN (
+  SELECT uid, array_join(array_sort(collect_set(token)), ',') AS typeid
+  FROM (SELECT DISTINCT uid, cid FROM {samples} WHERE dt = {day} AND label = 1)
+  JOIN (SELECT DISTINCT cid, explode(split(typeid, ',')) AS token FROM {cards} WHERE dt = {day}) USING (cid)
+  GROUP BY uid
+) t ON p.uid = t.uid
+LEFT JOIN (SELECT uid, count(DISTINCT sample_id) AS samples FROM {samples} WHERE dt = {day} GROUP BY uid) n ON p.uid = n.uid
+WHERE p.dt = {day}
+"""
+USER_ACTIVITY_SPEC = {"style_clicks": ("list", [30.0, 60.0, 90.0]), "displaycnt": ("number", [2.0, 5.0])}
+
+
+def entity_query_encode_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of the latest day with their activity, encoded from the result of a SQL query."""
+    prof, dic, day = _user_inputs(spark, tables_dir)
+    samples, cards = (read_table(spark, tables_dir, t) for t in ("ctr_samples", "card_feature_raw"))
+    entities = spark.sql(USER_ACTIVITY, profile=prof, samples=samples, cards=cards, day=day)
+    root = f"{workspace(spark, tables_dir)}/user_activity"
+    return encode_entity_job(spark, entities, "uid", day, dic, root, USER_ACTIVITY_SPEC).drop("dt")

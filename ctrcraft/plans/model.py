@@ -211,6 +211,12 @@ def roc_area_binned_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.binned_roc_area(train_day(spark, samples, dictionary, day).scored, 1000)
 
 
+def holdout_calibration_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted and observed click rates per probability decile of the latest day's test samples."""
+    samples, dictionary, day = _latest(spark, tables_dir)
+    return M.calibration(train_day(spark, samples, dictionary, day).scored)
+
+
 def model_json_record_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(version, value): the compact JSON record of the latest day's model."""
     samples, dictionary, day = _latest(spark, tables_dir)

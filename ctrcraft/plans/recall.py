@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ctrcraft.operators import recall as R
 from ctrcraft.operators.joins import broadcast_if_small
+from ctrcraft.operators.samples import accepted_samples
 from ctrcraft.operators.messages import card_item_records, tag_card_messages, user_tag_messages
 from ctrcraft.schema import CARDS_PER_TAG, ITEMS_PER_CARD, TAGS_PER_USER
 from ctrcraft.sinks.store import mark_done, merge_outbox, read_outbox, read_stored, write_days, write_text_days
@@ -75,6 +76,25 @@ def user_item_candidates(profile: DataFrame, candidates: DataFrame, members: Dat
     return uc.join(broadcast_if_small(items), ["dt", "cid"], "inner").select("dt", "uid", "tag_rank", "card_rank", "item_rank", "cid", "aid")
 
 
+def recall_click_coverage(profile: DataFrame, candidates: DataFrame, samples: DataFrame) -> DataFrame:
+    """(dt, clicks, reachable, hits, hit_rate): how many of the next day's clicks recall had proposed.
+
+    ``reachable`` counts clicks of users with any candidate card on ``dt``, ``hits`` those on one
+    of the user's candidates. Days with candidates whose next day has samples are listed, also
+    if it has no clicks. A user has at most 30 candidates, so they are joined as one array.
+    """
+    eve = F.date_sub(F.to_date("dt"), 1).cast("string").alias("dt")
+    proposed = user_card_candidates(profile, candidates).groupBy("dt", "uid").agg(F.collect_set("cid").alias("_cids"))
+    clicks = accepted_samples(samples).where("label = 1").select(eve, "uid", "cid")
+    counts = clicks.join(proposed, ["dt", "uid"], "left").groupBy("dt").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count("_cids").alias("reachable"),
+        F.count_if(F.array_contains("_cids", F.col("cid"))).alias("hits"),
+    )
+    days = proposed.select("dt").distinct().join(samples.select(eve).distinct(), "dt")
+    filled = days.join(counts, "dt", "left").fillna(0, ["clicks", "reachable", "hits"])
+    return filled.withColumn("hit_rate", F.when(F.col("reachable") > 0, F.col("hits") / F.col("reachable")))
+
+
 # ---------------------------------------------------------------- daily jobs
 
 
@@ -177,6 +197,10 @@ def user_item_candidates_query(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def recall_click_coverage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recall_click_coverage(*[read_table(spark, tables_dir, t) for t in ("user_tag_profile", "tag_card_candidates", "ctr_samples")])
+
+
 def user_tag_recall_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user tag recall job for the latest day, publishing into the workspace outbox."""
     profile = read_table(spark, tables_dir, "user_tag_profile")
