@@ -21,6 +21,8 @@ SAMPLE = 6_000
 # Vectors that a cell should hold on average, and the largest codebook.
 PER_CELL, MAX_CODES = 16, 512
 MAX_VISITS = 16
+# Vectors whose similar ones are looked up at once when recall is measured.
+ASKED_AT_ONCE = 256
 
 
 def codebook(points: np.ndarray, codes: int, rounds: int = 10) -> np.ndarray:
@@ -60,17 +62,49 @@ def nearest_cells(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], visit
     return np.take_along_axis(order[0][:, a] * len(books[1]) + order[1][:, b], first, axis=1).astype(np.int64)
 
 
-def visits_needed(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float, recall: float) -> int:
-    """Fewest visited cells at which similar pairs of the sample meet with the wanted recall."""
-    i, j = np.nonzero(np.triu(units @ units.T >= cosine, 1))
-    cells = nearest_cells(units, books, MAX_VISITS)
-    for visits in range(1, cells.shape[1] + 1):
-        met = np.zeros(len(i), bool)
-        for a in range(visits):
-            met |= (cells[i, a : a + 1] == cells[j, :visits]).any(axis=1)
-        if len(i) and met.mean() >= recall:
-            return visits
-    return cells.shape[1]
+def meetings(units: np.ndarray, asked: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float) -> np.ndarray:
+    """For each vector of ``asked``, how many similar ones of ``units`` it meets first with 1, 2, ... visited cells.
+
+    The last column counts those that it doesn't meet within ``MAX_VISITS`` cells.
+    """
+    cells, wanted = nearest_cells(units, books, MAX_VISITS), nearest_cells(asked, books, MAX_VISITS)
+    visits = np.arange(cells.shape[1])
+    place = np.full(len(books[0]) * len(books[1]), len(visits))
+    counts = np.zeros((len(asked), len(visits) + 1), np.int64)
+    for at in range(0, len(asked), ASKED_AT_ONCE):
+        similar = asked[at : at + ASKED_AT_ONCE] @ units.T >= cosine
+        for q in np.flatnonzero(similar.any(axis=1)):
+            place[wanted[at + q]] = visits
+            first = np.maximum(place[cells[similar[q]]], visits).min(axis=1)
+            place[wanted[at + q]] = len(visits)
+            counts[at + q] = np.bincount(first, minlength=len(visits) + 1)
+    return counts
+
+
+def visits_needed(counts: np.ndarray, recall: float) -> int | None:
+    """Fewest visited cells that give the wanted recall by the counts of :func:`meetings`, or None if none do."""
+    linked = counts.sum()
+    if not linked:
+        return counts.shape[1] - 1
+    enough = np.flatnonzero(counts[:, :-1].sum(axis=0).cumsum() >= recall * linked)
+    return int(enough[0]) + 1 if len(enough) else None
+
+
+def fitted(units: np.ndarray, codes: int, cosine: float, recall: float) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+    """Codebooks of ``codes`` codes at most, and the number of cells to visit for the wanted recall.
+
+    Where the nearest cells don't give it, codebooks get coarser. With one code each, all vectors meet.
+    """
+    half = units.shape[1] // 2
+    while True:
+        books = (codebook(units[:, :half], codes), codebook(units[:, half:], codes))
+        counts = meetings(units, units, books, cosine)
+        # A vector always meets itself.
+        counts[:, 0] -= 1
+        visits = visits_needed(counts, recall)
+        if visits:
+            return books, visits
+        codes //= 2
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -110,8 +144,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, recall: floa
         width = max(2, int(np.median([len(v) for v in sample])))
         units = _units(pa.array([v for v in sample if len(v) == width], pa.list_(pa.float64())))
         codes = min(MAX_CODES, len(units), math.ceil(math.sqrt(n / PER_CELL)) + 1)
-        books = (codebook(units[:, : width // 2], codes), codebook(units[:, width // 2 :], codes))
-        visits = visits_needed(units, books, cosine, recall)
+        books, visits = fitted(units, codes, cosine, recall)
         same = classes.where(F.size("embedding") == width)
 
         def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
