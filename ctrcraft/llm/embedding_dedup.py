@@ -16,8 +16,9 @@ from ctrcraft.sources.workspace import stored
 MIN_COSINE = 0.9
 TARGET_RECALL = 0.98
 
-# Vectors that the codebooks and the number of visited cells are fitted on.
-SAMPLE = 6_000
+# Vectors that the codebooks are fitted on, and further ones whose links are looked up among
+# all vectors to choose the number of visited cells.
+SAMPLE, ASKED = 6_000, 4_000
 # Vectors that a cell should hold on average, and the largest codebook.
 PER_CELL, MAX_CODES = 16, 512
 MAX_VISITS = 16
@@ -82,26 +83,49 @@ def meetings(units: np.ndarray, asked: np.ndarray, books: tuple[np.ndarray, np.n
 
 
 def visits_needed(counts: np.ndarray, recall: float) -> int | None:
-    """Fewest visited cells that give the wanted recall by the counts of :func:`meetings`, or None if none do."""
-    linked = counts.sum()
-    if not linked:
+    """Fewest visited cells that give the wanted recall by the counts of :func:`meetings`, or None if none do.
+
+    The recall holds for the mean over links, over vectors and over groups, so that neither
+    large nor small groups decide alone. A vector with n links counts as 1 / (n + 1) of a group.
+    """
+    counts = counts[counts.sum(axis=1) > 0]
+    if not len(counts):
         return counts.shape[1] - 1
-    enough = np.flatnonzero(counts[:, :-1].sum(axis=0).cumsum() >= recall * linked)
+    links = counts.sum(axis=1)
+    met = counts[:, :-1].cumsum(axis=1) / links[:, None]
+    least = np.min([np.average(met, axis=0, weights=w) for w in (links, np.ones(len(links)), 1 / (links + 1))], axis=0)
+    # The margin covers the rounding of means.
+    enough = np.flatnonzero(least >= recall - 1e-9)
     return int(enough[0]) + 1 if len(enough) else None
 
 
-def fitted(units: np.ndarray, codes: int, cosine: float, recall: float) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+def all_meetings(vectors: DataFrame, asked: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float) -> np.ndarray:
+    """The counts of :func:`meetings` of ``asked`` with all other ``vectors``, which hold them too."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum(meetings(_units(batch["embedding"]), asked, books, cosine) for batch in batches if len(batch))
+        if isinstance(counts, np.ndarray):
+            row, visits = np.nonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row, visits, counts[row, visits])], ["row", "visits", "n"])
+
+    found = vectors.select("embedding").mapInArrow(count, "row long, visits long, n long").groupBy("row", "visits").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((len(asked), min(MAX_VISITS, len(books[0]) * len(books[1])) + 1), np.int64)
+    counts[found["row"].to_numpy(), found["visits"].to_numpy()] = found["n"].to_numpy()
+    # A vector always meets itself.
+    counts[:, 0] = np.maximum(counts[:, 0] - 1, 0)
+    return counts
+
+
+def fitted(vectors: DataFrame, units: np.ndarray, codes: int, cosine: float, recall: float) -> tuple[tuple[np.ndarray, np.ndarray], int]:
     """Codebooks of ``codes`` codes at most, and the number of cells to visit for the wanted recall.
 
-    Where the nearest cells don't give it, codebooks get coarser. With one code each, all vectors meet.
+    ``units`` is a sample of ``vectors``. Where the nearest cells don't give the recall,
+    codebooks get coarser. With one code each, all vectors meet.
     """
     half = units.shape[1] // 2
     while True:
-        books = (codebook(units[:, :half], codes), codebook(units[:, half:], codes))
-        counts = meetings(units, units, books, cosine)
-        # A vector always meets itself.
-        counts[:, 0] -= 1
-        visits = visits_needed(counts, recall)
+        books = (codebook(units[:SAMPLE, :half], codes), codebook(units[:SAMPLE, half:], codes))
+        visits = visits_needed(all_meetings(vectors, units[-ASKED:], books, cosine), recall)
         if visits:
             return books, visits
         codes //= 2
@@ -122,9 +146,9 @@ def similar_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, recall: floa
 
     Two vectors are linked if their cosine, in double precision, is ``cosine`` or more. Each
     half of a vector has a codebook of its own, and the pairs of codes form a grid of cells. A
-    vector visits its nearest cells, as many as give the wanted recall on a sample, and is
-    compared with all that visit one of them. Codebooks are fitted on ``SAMPLE`` vectors at
-    most, chosen by a hash; all vectors are indexed. Equal vectors are compared once and count
+    vector visits its nearest cells and is compared with all that visit one of them. How many
+    cells give the wanted recall is measured on ``ASKED`` vectors, compared with all others.
+    Codebooks are fitted on ``SAMPLE`` vectors at most, chosen by a hash; all vectors are indexed. Equal vectors are compared once and count
     by their number. Vectors that are null, all zero, or hold a null, an infinity or a NaN
     link with nothing, and only vectors with as many components as most of the sample have
     take part. ``kept`` is true for the smallest id of each group.
@@ -136,16 +160,16 @@ def similar_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, recall: floa
     rows = vectors.select("vec_id", "embedding").where(F.coalesce(usable, F.lit(False)) & F.col("vec_id").isNotNull()).distinct()
     classes = stored(rows.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight")))
     n = classes.count()
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding").toArrow()["embedding"].to_pylist()
+    sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE + ASKED).select("embedding").toArrow()["embedding"].to_pylist()
     if not sample:
         links = spark.createDataFrame([], "id long, links long, root long")
         same = classes
     else:
         width = max(2, int(np.median([len(v) for v in sample])))
         units = _units(pa.array([v for v in sample if len(v) == width], pa.list_(pa.float64())))
-        codes = min(MAX_CODES, len(units), math.ceil(math.sqrt(n / PER_CELL)) + 1)
-        books, visits = fitted(units, codes, cosine, recall)
+        codes = min(MAX_CODES, len(units[:SAMPLE]), math.ceil(math.sqrt(n / PER_CELL)) + 1)
         same = classes.where(F.size("embedding") == width)
+        books, visits = fitted(same, units, codes, cosine, recall)
 
         def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
