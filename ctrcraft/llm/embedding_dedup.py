@@ -141,6 +141,29 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
+def _links(vectors: DataFrame, n: int, cosine: float, recall: float) -> DataFrame:
+    """Links between ``n`` different ``vectors`` (id, weight, embedding) of one length, as :func:`linked_pairs` gives them."""
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE + ASKED).select("embedding").toArrow()["embedding"]
+    units = _units(sample)
+    codes = min(MAX_CODES, len(units[:SAMPLE]), math.ceil(math.sqrt(n / PER_CELL)) + 1)
+    books, visits = fitted(vectors, units, codes, cosine, recall)
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                found = nearest_cells(_units(batch["embedding"]), books, visits)
+                ids = np.repeat(batch["id"].to_numpy(), found.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found.ravel())], ["id", "bucket"])
+
+    def compare(items: pa.Table):
+        x = _units(items["embedding"])
+        return lambda a, b: x[a] @ x[b].T >= cosine
+
+    members = stored(vectors.mapInArrow(cells, "id long, bucket long"))
+    buckets = shared_buckets(members.withColumn("size", F.lit(1)))
+    return stored(linked_pairs(vectors.select("id", "weight", "embedding").join(buckets, "id"), compare))
+
+
 def similar_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, recall: float = TARGET_RECALL) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
@@ -150,8 +173,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, recall: floa
     cells give the wanted recall is measured on ``ASKED`` vectors, compared with all others.
     Codebooks are fitted on ``SAMPLE`` vectors at most, chosen by a hash; all vectors are indexed. Equal vectors are compared once and count
     by their number. Vectors that are null, all zero, or hold a null, an infinity or a NaN
-    link with nothing, and only vectors with as many components as most of the sample have
-    take part. ``kept`` is true for the smallest id of each group.
+    link with nothing. Vectors of different lengths aren't compared, and each length has an
+    index of its own. ``kept`` is true for the smallest id of each group.
     """
     spark = vectors.sparkSession
     usable = F.size("embedding") > 0
@@ -159,32 +182,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, recall: floa
     usable &= F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", "embedding").where(F.coalesce(usable, F.lit(False)) & F.col("vec_id").isNotNull()).distinct()
     classes = stored(rows.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight")))
-    n = classes.count()
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE + ASKED).select("embedding").toArrow()["embedding"].to_pylist()
-    if not sample:
-        links = spark.createDataFrame([], "id long, links long, root long")
-        same = classes
-    else:
-        width = max(2, int(np.median([len(v) for v in sample])))
-        units = _units(pa.array([v for v in sample if len(v) == width], pa.list_(pa.float64())))
-        codes = min(MAX_CODES, len(units[:SAMPLE]), math.ceil(math.sqrt(n / PER_CELL)) + 1)
-        same = classes.where(F.size("embedding") == width)
-        books, visits = fitted(same, units, codes, cosine, recall)
-
-        def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if len(batch):
-                    found = nearest_cells(_units(batch["embedding"]), books, visits)
-                    ids = np.repeat(batch["id"].to_numpy(), found.shape[1])
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found.ravel())], ["id", "bucket"])
-
-        def compare(items: pa.Table):
-            x = _units(items["embedding"])
-            return lambda a, b: x[a] @ x[b].T >= cosine
-
-        members = stored(same.mapInArrow(cells, "id long, bucket long"))
-        buckets = shared_buckets(members.withColumn("size", F.lit(1)))
-        links = stored(linked_pairs(same.select("id", "weight", "embedding").join(buckets, "id"), compare))
+    links = spark.createDataFrame([], "id long, links long, root long")
+    lengths = classes.groupBy(F.size("embedding").alias("length")).count().where("count > 1").collect()
+    for length, n in sorted(lengths):
+        links = links.union(_links(classes.where(F.size("embedding") == length), n, cosine, recall))
     groups = components(links.select("id", "root"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     found = classes.join(counts, "id", "left").join(groups, "id", "left").select(
