@@ -39,6 +39,8 @@ GRAM = 2
 MIN_COVERAGE = 0.8
 # Diagonals that lie at most so many words apart are one span.
 MAX_SHIFT = 2
+# Words that tell similar notices apart. A version 2.0 is often written as 2, so 0 is none of them.
+TELLING = r"^([1-9][0-9]*|nc|nd|sa|lesser|affero)$"
 
 
 def words_of(text: Column) -> Column:
@@ -55,14 +57,14 @@ def _grams(words: Column) -> Column:
 def _template_grams(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """One row per gram of each template: its hash, the template and the place in it."""
     rows = [
-        (t, label, exact, i, *words[i : i + GRAM], len(words) - GRAM + 1)
+        (t, label, exact, i, *words[i : i + GRAM], len(words) - GRAM + 1, " ".join(w for w in words if re.match(TELLING, w)))
         for exact, templates in ((True, phrases), (False, notices))
         for t, label in templates.items()
         for words in [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t)]
         for i in range(len(words) - GRAM + 1)
     ]
-    columns = ["template", "label", "exact", "place", *[f"w{j}" for j in range(GRAM)], "n_grams"]
-    types = "template string, label string, exact boolean, place int, " + ", ".join(f"w{j} string" for j in range(GRAM)) + ", n_grams int"
+    columns = ["template", "label", "exact", "place", *[f"w{j}" for j in range(GRAM)], "n_grams", "telling"]
+    types = "template string, label string, exact boolean, place int, " + ", ".join(f"w{j} string" for j in range(GRAM)) + ", n_grams int, telling string"
     return spark.createDataFrame(rows, types).select(
         *[c for c in columns if not c.startswith("w")], F.xxhash64(*[f"w{j}" for j in range(GRAM)]).alias("gram")
     )
@@ -75,8 +77,10 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     at word p of a document and word t of a template votes for the diagonal p - t. A
     phrase is found where one diagonal has all its pairs. For notices, diagonals close to
     each other are merged, as added or missing words shift them, and a span stands if its
-    pairs cover at least 80% of the template; ``score`` is that share. Templates are an
-    argument of a few hundred rows, so they are sent to every task.
+    pairs cover at least 80% of the template; ``score`` is that share. As one missing pair may
+    be what names the licence, the words of the span that tell licences apart must also be
+    those of the template, in the same order. Templates are an argument of a few hundred
+    rows, so they are sent to every task.
     """
     templates = _template_grams(docs.sparkSession, phrases, notices)
     # The words are a column of their own, as the grams read them over and over.
@@ -84,7 +88,7 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     grams = split.select("doc_id", "text_hash", F.posexplode(_grams(F.col("words"))).alias("at", "gram"))
     votes = (
         grams.join(F.broadcast(templates), "gram")
-        .groupBy("doc_id", "text_hash", "template", "label", "exact", "n_grams", (F.col("at") - F.col("place")).alias("diagonal"))
+        .groupBy("doc_id", "text_hash", "template", "label", "exact", "n_grams", "telling", (F.col("at") - F.col("place")).alias("diagonal"))
         .agg(F.collect_set("place").alias("places"))
     )
     found = votes.where("exact and size(places) = n_grams").select(
@@ -95,13 +99,26 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         votes.where("not exact")
         .withColumn("_new", (F.col("diagonal") - F.lag("diagonal", 1, -(2**30)).over(template) > MAX_SHIFT).cast("int"))
         .withColumn("_span", F.sum("_new").over(template))
-        .groupBy("doc_id", "text_hash", "template", "label", "exact", "n_grams", "_span")
-        .agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("_covered"))
+        .groupBy("doc_id", "text_hash", "template", "label", "exact", "n_grams", "telling", "_span")
+        .agg(F.min("diagonal").alias("start"), F.min(F.col("diagonal") + F.array_min("places")).alias("_first"), F.max("diagonal").alias("_shifted"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("_covered"))
         .withColumn("score", F.col("_covered") / F.col("n_grams"))
         .where(F.col("score") >= MIN_COVERAGE)
+    )
+    numbered = F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word")))
+    told = split.select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.filter(numbered, lambda x: x["word"].rlike(TELLING)).alias("_told")
+    ).where(F.size("_told") > 0).dropDuplicates(["_id", "_hash"])
+    # A word may have been added before the last one of the notice.
+    end = F.col("_shifted") + F.col("n_grams") + GRAM - 1 + MAX_SHIFT
+    inside = F.filter(F.coalesce("_told", F.array()), lambda x: (x["at"] >= F.col("_first")) & (x["at"] < end))
+    wanted = F.when(F.col("telling") == "", 0).otherwise(F.size(F.split("telling", " ")))
+    same = F.concat_ws(" ", F.slice(F.transform(inside, lambda x: x["word"]), 1, wanted)) == F.col("telling")
+    verified = (
+        merged.join(told, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+        .where(same)
         .select("doc_id", "text_hash", "template", "label", "exact", F.greatest("start", F.lit(0)).alias("start"), "score")
     )
-    return found.unionByName(merged)
+    return found.unionByName(verified)
 
 
 def licenses(docs: DataFrame) -> DataFrame:
