@@ -23,12 +23,17 @@ MIN_ENTROPY = {
     r"^[A-Za-z0-9]+$": 3.6,
     r"^[A-Za-z0-9+/_=-]+$": 3.8,
 }
-# Strings that are no secrets: plain words and names, numbers, rules and paths of words.
+# Parts of ordinary paths and slugs: words, also with a number behind them, versions, numbers,
+# ordinals and sizes, and UUIDs. Mixed parts need a whole word, as keys also come in short groups.
+UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+PART = rf"(?:{UUID}|[A-Z]?[a-z]+|[A-Z]+|(?:[A-Z][a-z]+){{2,4}}|[A-Z]?[a-z]{{3,}}[0-9]{{1,4}}|[vV]?[0-9]{{1,8}}|[0-9]{{1,4}}(?:st|nd|rd|th|d|k|p|px))"
+# Strings that are no secrets: plain words and names, numbers, rules, and paths of such parts.
 ALLOWED = (
     r"^[A-Za-z]+$",
     r"^[0-9+/_=-]+$",
     r"^[A-Za-z]+([+/_=-]+[A-Za-z]*)+$",
     r"^([A-Za-z]+[/_-])+[0-9]{1,4}$",
+    rf"^[+/_=-]*{PART}(?:[+/_=-]+{PART})*[+/_=-]*$",
 )
 
 KINDS = ("assign", "access", "hex", "entropy")
