@@ -1,8 +1,8 @@
 """Delivering outbox messages to the message queue that serving consumes.
 
 The outbox is the durable record of what should be sent: one row per
-(dt, mtype, key). Delivery takes the messages whose key and content have not been
-delivered yet and either hands each partition's messages to a caller-supplied queue
+(dt, mtype, key). Delivery takes the messages whose content is not the one last
+delivered for their key and either hands each partition's messages to a caller-supplied queue
 client (``send``), or, by default, adds them as JSON lines to a spool folder per day
 and type, which the queue's file forwarder picks up. Messages are logged as delivered
 only after all of them went out, so a restart resends them (at-least-once; consumers
@@ -26,7 +26,7 @@ from ctrcraft.sources.workspace import stored, workspace
 Sender = Callable[[Iterable[Row]], None]
 
 
-DELIVERED = "dt string, mtype string, key string, content bigint"
+DELIVERED = "dt string, mtype string, key string, content bigint, delivery bigint"
 
 
 def publish_outbox(spark: SparkSession, outbox_root: str, spool_root: str, progress_root: str, send: Sender | None = None) -> DataFrame:
@@ -35,19 +35,22 @@ def publish_outbox(spark: SparkSession, outbox_root: str, spool_root: str, progr
 
     def delivered() -> DataFrame:
         try:
-            return spark.read.schema(DELIVERED).parquet(log)
+            # Entries without a number are older than all others.
+            return spark.read.schema(DELIVERED).parquet(log).fillna(0, ["delivery"])
         except AnalysisException:
             return spark.createDataFrame([], DELIVERED)
 
     keys = ["dt", "mtype", "key", "content"]
     outbox = read_outbox(spark, outbox_root).withColumn("content", F.xxhash64("value"))
-    todo = stored(outbox.join(delivered(), keys, "left_anti"))
+    latest = delivered().groupBy("dt", "mtype", "key").agg(F.max_by("content", "delivery").alias("content"))
+    todo = stored(outbox.join(latest, keys, "left_anti"))
     if not todo.isEmpty():
         if send is None:
             todo.select("dt", "mtype", "value").write.mode("append").partitionBy("dt", "mtype").text(spool_root)
         else:
             todo.foreachPartition(send)
-        todo.select(*keys).write.mode("append").parquet(log)
+        number = (delivered().agg(F.max("delivery")).first()[0] or 0) + 1
+        todo.select(*keys, F.lit(number).cast("bigint").alias("delivery")).write.mode("append").parquet(log)
     return delivered().groupBy("dt", "mtype").agg(F.count_distinct("key").alias("messages"))
 
 

@@ -37,6 +37,16 @@ def test_later_types_and_changed_messages_are_delivered(spark):
     assert {(r["mtype"], r["messages"]) for r in log} == {("u2p", 1), ("c2f", 1)}
 
 
+def test_a_message_changed_back_is_delivered_again(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = "2026-10-01"
+    for value in ("a", "b", "a", "a"):
+        message = spark.createDataFrame([(day, "u1", value)], "dt string, key string, value string")
+        merge_outbox(spark, f"{root}/outbox", message, "u2p", [day])
+        publish_outbox(spark, f"{root}/outbox", f"{root}/spool", f"{root}/progress")
+    assert sorted(r["value"] for r in spark.read.text(f"{root}/spool").select("value").collect()) == ["a", "a", "b"]
+
+
 def test_a_replayed_write_keeps_the_first_result(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/batch=0"
     write_once(spark.range(1), path)
