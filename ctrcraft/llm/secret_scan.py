@@ -13,9 +13,10 @@ ACCESS_KEY = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 MIN_ASSIGNED, MIN_ACCESS_KEY = 6, 20
 
-# Strings that are judged by their entropy. Longer ones are judged in pieces of 256.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,256}"
-WINDOW = 20
+# Strings that are judged by their entropy, in windows. Long ones are read in pieces of 256,
+# which overlap so that every window lies in one.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}+"
+WINDOW, PIECE = 20, 256
 # Least entropy of a window, in bits per character, by the characters that the string has.
 # The first class that fits decides.
 MIN_ENTROPY = {
@@ -28,12 +29,13 @@ MIN_ENTROPY = {
 UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 PART = rf"(?:{UUID}|[A-Z]?[a-z]+|[A-Z]+|(?:[A-Z][a-z]+){{2,4}}|[A-Z]?[a-z]{{3,}}[0-9]{{1,4}}|[vV]?[0-9]{{1,8}}|[0-9]{{1,4}}(?:st|nd|rd|th|d|k|p|px))"
 # Strings that are no secrets: plain words and names, numbers, rules, and paths of such parts.
+# None of them steps back over a repeated group, which long strings would make too deep.
 ALLOWED = (
     r"^[A-Za-z]+$",
     r"^[0-9+/_=-]+$",
-    r"^[A-Za-z]+([+/_=-]+[A-Za-z]*)+$",
-    r"^([A-Za-z]+[/_-])+[0-9]{1,4}$",
-    rf"^[+/_=-]*{PART}(?:[+/_=-]+{PART})*[+/_=-]*$",
+    r"^[A-Za-z]++[+/_=-][A-Za-z+/_=-]*+$",
+    r"^(?:[A-Za-z]++[/_-])++[0-9]{1,4}$",
+    rf"^(?:[+/_=-]*+{PART}(?![A-Za-z0-9]))++[+/_=-]*+$",
 )
 
 KINDS = ("assign", "access", "hex", "entropy")
@@ -75,14 +77,13 @@ def _weight(n: Column) -> Column:
     return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
 
-def _random_part(found: Column) -> Column:
-    """(first, last) ends of the windows of ``found`` with enough entropy, or nulls.
+def _random_part(found: Column, least: Column) -> Column:
+    """(first, last) ends of the windows of ``found`` with an entropy of ``least`` or more, or nulls.
 
     A window with counts n of its characters has the entropy log2(WINDOW) - sum(n * log2(n))
     / WINDOW. As it moves on by one character, only the counts of the character that leaves
     and of the one that enters change, so the sum is carried along.
     """
-    least = F.coalesce(*[F.when(found.rlike(p), F.lit(bits)) for p, bits in MIN_ENTROPY.items()])
 
     def step(state: Column, i: Column) -> Column:
         before = F.substring(found, F.greatest(i - WINDOW, F.lit(1)), F.least(i - 1, F.lit(WINDOW)))
@@ -116,10 +117,19 @@ def _random_strings(text: Column) -> Column:
     )
 
     def narrowed(s: Column) -> Column:
-        part = _random_part(s["found"])
+        found = s["found"]
+        least = F.coalesce(*[F.when(found.rlike(p), F.lit(bits)) for p, bits in MIN_ENTROPY.items()])
+        places = F.sequence(F.lit(0), F.length(found) - WINDOW, F.lit(PIECE - WINDOW + 1))
+
+        def ends(at: Column) -> Column:
+            part = _random_part(F.substring(found, at + 1, F.lit(PIECE)), least)
+            return F.array(at + part["first"], at + part["last"])
+
+        # Nulls, of pieces without such a window, are left out of both.
+        high = F.flatten(F.transform(places, ends))
         return F.struct(
-            (s["start"] + part["first"] - WINDOW).alias("start"), s["rank"].alias("rank"),
-            (s["start"] + part["last"]).alias("end"), s["kind"].alias("kind"), s["found"].alias("found"),
+            (s["start"] + F.array_min(high) - WINDOW).alias("start"), s["rank"].alias("rank"),
+            (s["start"] + F.array_max(high)).alias("end"), s["kind"].alias("kind"), found.alias("found"),
         )
 
     return F.filter(F.transform(suspects, narrowed), lambda s: s["start"].isNotNull())
