@@ -22,6 +22,8 @@ TARGET_RECALL = 0.999
 # Tokens sampled from every set, and how many of them a node of the recursion splits on.
 TOKENS = 24
 BRANCHES = 2
+# Shingles whose tokens are drawn at once.
+DRAWN_AT_ONCE = 8_192
 # Buckets up to this size are compared as they are, larger ones split further.
 SMALL_BUCKET = 128
 # A bucket of which a child keeps this share holds copies: splitting it would not end.
@@ -62,6 +64,17 @@ def _sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[int, np.ndarray]]:
             yield start + text, _shingles(words, text, hashes, n)
 
 
+def _drawn(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The smallest hash of the shingles under each seed."""
+    least = np.full(len(seeds), 2**64 - 1, np.uint64)
+    for i in range(0, len(shingles), DRAWN_AT_ONCE):
+        some = shingles[i : i + DRAWN_AT_ONCE]
+        hashes = (some ^ (some >> np.uint64(31)))[None, :] * seeds[:, None]
+        hashes ^= hashes >> np.uint64(29)
+        np.minimum(least, hashes.min(axis=1), out=least)
+    return least.view(np.int64)
+
+
 def token_table(docs: DataFrame, n: int = SHINGLE, tokens: int = TOKENS) -> DataFrame:
     """(id, set_a, set_b, size, tokens): a fingerprint of each document's shingles and a sample of them.
 
@@ -75,9 +88,7 @@ def token_table(docs: DataFrame, n: int = SHINGLE, tokens: int = TOKENS) -> Data
             ids, rows = batch["doc_id"].to_numpy(zero_copy_only=False), []
             for row, s in _sets(batch, n):
                 if len(s):
-                    drawn = (s[None, :] ^ (s[None, :] >> np.uint64(31))) * seeds[:, None]
-                    drawn ^= drawn >> np.uint64(29)
-                    rows.append((ids[row], s.sum(), mixed_bits(s).sum(), len(s), drawn.min(axis=1).view(np.int64)))
+                    rows.append((ids[row], s.sum(), mixed_bits(s).sum(), len(s), _drawn(s, seeds)))
             if rows:
                 a, b, c, d, e = zip(*rows, strict=True)
                 lists = pa.ListArray.from_arrays(np.arange(len(e) + 1, dtype=np.int32) * tokens, np.concatenate(e))

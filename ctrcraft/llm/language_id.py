@@ -20,8 +20,8 @@ UNKNOWN = "und"
 FIT_TEXTS = 400
 # Added to every piece's count, and the probability of a byte that no piece explains.
 SMOOTHING, BYTE_PROBABILITY = 0.1, 1e-7
-# Longer words are read in parts of so many bytes.
-PART_BYTES = 32
+# Probabilities are scaled back to 1 after so many bytes, which keeps those of long words in range.
+RESCALE_BYTES = 16
 # Words whose probabilities are worked out at once, and those a task remembers.
 AT_ONCE, REMEMBERED = 4_000, 100_000
 
@@ -55,46 +55,43 @@ class PieceModel:
 
         The forward algorithm: what leads up to a byte, times each piece that begins there, is
         added to where that piece ends. It runs on all words at once, longest first, so
-        those that still have a byte at a place are the first rows.
+        those that still have a byte at a place are the first rows. Only as many places are
+        kept as a piece can span, so words may be of any length.
         """
         order = np.argsort(-length, kind="stable")
-        start, length = start[order], length[order] + 1
-        width = int(length[0])
         # A blank stands for the beginning of a word.
-        at = np.minimum(start[:, None] + np.arange(-1, width - 1)[None, :], len(data) - 1)
-        codes = self.code[data[at]]
-        codes[:, 0] = self.code[ord(" ")]
-        forward = np.zeros((width + 1, len(start), len(self.languages)))
+        start, length = start[order] - 1, length[order] + 1
+        width, ring = int(length[0]), self.longest + 1
+        forward = np.zeros((ring, len(start), len(self.languages)))
         forward[0] = 1
-        reaching = [int(np.searchsorted(-length, -n, side="right")) for n in range(width + 1)]
-        for here in range(width):
-            rows = np.arange(reaching[here + 1])
-            forward[here + 1, rows] += forward[here, rows] * BYTE_PROBABILITY
-            node = np.ones(len(rows), np.int32)
-            for n in range(1, min(self.longest, width - here) + 1):
-                if n > 1:
-                    still = rows < reaching[here + n]
-                    rows, node = rows[still], node[still]
-                node = self.next_node[node, codes[rows, here + n - 1]]
-                alive = node > 0
-                rows, node = rows[alive], node[alive]
+        scale = np.zeros(forward.shape[1:])
+        scores = np.empty_like(scale)
+        reaching = np.searchsorted(-length, -np.arange(width + 2), side="right")
+        for here in range(width + 1):
+            upto, now = reaching[here + 1], forward[here % ring]
+            ending = slice(upto, reaching[here])
+            scores[order[ending]] = np.log(now[ending]) + scale[ending]
+            if here % RESCALE_BYTES == RESCALE_BYTES - 1:
+                scale[:upto] += np.log(now[:upto])
+                forward[:, :upto] /= now[:upto].copy()
+            rows, node = np.arange(upto), np.ones(upto, np.int32)
+            forward[(here + 1) % ring, :upto] += now[:upto] * BYTE_PROBABILITY
+            for n in range(min(self.longest, width - here)):
+                still = np.searchsorted(rows, reaching[here + n + 1])
+                rows, node = rows[:still], node[:still]
+                code = self.code[data[start[rows] + here + n]] if here + n else self.code[ord(" ")]
+                node = self.next_node[node, code]
+                rows, node = rows[node > 0], node[node > 0]
                 if not len(rows):
                     break
-                forward[here + n, rows] += forward[here, rows] * self.probability[node]
-        scores = np.empty((len(start), len(self.languages)))
-        scores[order] = np.log(forward[length, np.arange(len(start))])
+                forward[(here + n + 1) % ring, rows] += now[rows] * self.probability[node]
+            now[:] = 0
         return scores
 
     def text_scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Log-probability of each text in each language; every distinct word is scored once."""
         words = Words(data, offsets, NOT_SPACE, AS_IS)
         start, length, key, text = words.start, words.end - words.start, words.hash, words.text
-        if (length > PART_BYTES).any():
-            parts = -(-length // PART_BYTES)
-            nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            start, text = np.repeat(start, parts) + nth * PART_BYTES, np.repeat(text, parts)
-            key = np.repeat(key, parts) + nth.astype(np.uint64)
-            length = np.minimum(np.repeat(words.end, parts) - start, PART_BYTES)
         keys, first, which = np.unique(key, return_index=True, return_inverse=True)
         scores = np.empty((len(keys), len(self.languages)))
         known, remembered = self.known

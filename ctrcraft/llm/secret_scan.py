@@ -172,11 +172,10 @@ def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     masked = F.aggregate(
         "secrets", start, step, lambda s: F.concat(s["done"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
     )
-    return (
-        secret_spans(docs)
-        .withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")))
-        .select(*docs.columns)
-    )
+    text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
+    # Whole rows are set aside, so that no column of theirs is taken for the spans found.
+    rows = secret_spans(docs.select("text", F.struct("*").alias("_row")))
+    return rows.select(*[(text if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def document_secrets_query(spark: SparkSession, tables_dir: str) -> DataFrame:

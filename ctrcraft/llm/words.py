@@ -11,10 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Texts are taken in blocks of so many bytes, or one text if it is longer.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+# Places in a word that have random numbers of their own for each byte value.
+_PLACES = 64
 
 #: Bytes of words: all but ASCII white space; or ASCII letters, digits and all beyond ASCII.
 NOT_SPACE = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
@@ -44,10 +45,25 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
+_RANDOM = mixed_bits(np.arange(1, _PLACES * 256 + 1, dtype=np.uint64) * _BASE)
+
+
+def _byte_values(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A random number for every byte and its place in the word that begins last before it."""
+    place = np.arange(len(data), dtype=np.int32)
+    place -= np.maximum.accumulate(np.where(begins, place, 0))
+    values = _RANDOM[((place % _PLACES) << 8) | data]
+    far = np.flatnonzero(place >= _PLACES)
+    values[far] = mixed_bits(values[far] + (place[far] // _PLACES).astype(np.uint64))
+    return values
+
+
 class Words:
-    """Words of one block: the text each is in, where its bytes are, and a hash of them."""
+    """Words of one block: the text each is in, where its bytes are, and a hash of them.
 
-    _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+    The hash adds up a random number for each byte and place, so words that repeat a pattern
+    collide no more often than others.
+    """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, member: np.ndarray, fold: np.ndarray) -> None:
         inside = member[data]
@@ -61,20 +77,9 @@ class Words:
         self.text = np.searchsorted(offsets, self.start, side="right") - 1
         #: Where each text's words begin and end in the arrays above.
         self.first = np.searchsorted(self.text, np.arange(len(offsets)))
-        power, inverse = self.powers(len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((fold[data].astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
-        self.hash = mixed_bits((sums[self.end] - sums[self.start]) * inverse[self.start])
-
-    @classmethod
-    def powers(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls._powers[0]) < n:
-            n = max(n, BLOCK_BYTES + 1)
-            made = [np.full(n, base) for base in (_BASE, _INVERSE)]
-            for x in made:
-                x[0] = 1
-            cls._powers = tuple(np.cumprod(x, dtype=np.uint64) for x in made)
-        return cls._powers
+        np.cumsum(_byte_values(fold[data], inside & ~before), out=sums[1:])
+        self.hash = mixed_bits(sums[self.end] - sums[self.start])
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``length`` words, and which of them lie within one text."""
