@@ -18,8 +18,10 @@ from ctrcraft.sources.workspace import stored
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any language, and labels the others with the one found."""
-    found = language_id.languages(docs, language_id.fitted_on(docs))
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    # Whole rows are set aside, so that no column of theirs is taken for a prediction.
+    rows = docs.select("text", F.struct("*").alias("_row"))
+    found = language_id.languages(rows, language_id.fitted_on(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.select(*[(F.col("lang_pred") if c == "lang" else F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
