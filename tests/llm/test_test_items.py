@@ -12,6 +12,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -185,7 +186,7 @@ def _plain_alignment(text, tokenizer, pieces):
 def test_aligned_tokens_match_whole_encodings(spark, texts):
     folder = os.environ["TOKENIZER_DIR"]
     paths = [os.path.join(folder, n) for n in (token_alignment.BYTE_VOCABULARY, token_alignment.PIECE_VOCABULARY)]
-    tokenizer, pieces = Tokenizer.from_file(paths[0]), SentencePieceProcessor(model_file=paths[1])
+    tokenizer, pieces = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), SentencePieceProcessor(model_file=paths[1])
     tokenizer.encode_special_tokens = True
     rows = ODD_TEXTS | {100 + i: t for i, t in texts.items()}
     plain = {i: _plain_alignment(t, tokenizer, pieces) for i, t in rows.items()}
@@ -228,5 +229,5 @@ def test_groups_are_the_smallest_with_common_ends():
     for _ in range(300):
         end = rng.randint(1, 60)
         a, b = (sorted({*rng.sample(range(1, end + 1), rng.randint(0, end - 1)), end}) for _ in range(2))
-        ends = [(a[j - 1], b[l - 1]) for _, j, _, l in token_alignment.groups(a, b)]
-        assert ends == [(x, x) for x in sorted(set(a) & set(b))]
+        in_a, in_b = token_alignment.common_ends(np.array(a), np.array(b))
+        assert [a[i] for i in in_a] == [b[i] for i in in_b] == sorted(set(a) & set(b))
