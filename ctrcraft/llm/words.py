@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 AS_IS = np.arange(256, dtype=np.uint8)
 LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
+# Only some C libraries have this.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
 
 def mixed_bits(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit numbers."""
@@ -32,6 +36,13 @@ def mixed_bits(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _return_memory() -> None:
+    """Gives memory that is no longer used back to the system, as idle Python workers would keep it."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, bytes, offsets) of runs of texts; null texts are empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -43,6 +54,7 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+    _return_memory()
 
 
 _RANDOM = mixed_bits(np.arange(1, _PLACES * 256 + 1, dtype=np.uint64) * _BASE)
