@@ -14,9 +14,10 @@ import sys
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.operators.ranks import running_totals
 from ctrcraft.sources.workspace import materialize
 
@@ -50,11 +51,14 @@ def vector_indices(vec_col: str) -> F.Column:
     return F.transform(F.filter(pairs, lambda p: p["x"] != 0), lambda p: p["i"])
 
 
-def fit_logistic(train: DataFrame, features: str = "features", label: str = "label") -> LogisticRegressionModel:
-    """Binary logistic regression with intercept, no penalty, standardised features."""
+def fit_logistic(train: DataFrame, features: str = "features", label: str = "label", strength: float = 0.0) -> LogisticRegressionModel:
+    """Binary logistic regression with intercept and standardised features.
+
+    ``strength`` is that of an L1 penalty on the weights of the standardised features; 0 means none.
+    """
     lr = LogisticRegression(
         featuresCol=features, labelCol=label, maxIter=MAX_ITER, tol=TOLERANCE,
-        regParam=0.0, elasticNetParam=0.0, standardization=True, fitIntercept=True, family="binomial",
+        regParam=strength, elasticNetParam=1.0, standardization=True, fitIntercept=True, family="binomial",
     )
     return lr.fit(train.withColumn(label, F.col(label).cast("double")))
 
@@ -98,6 +102,36 @@ def model_record(model: LogisticRegressionModel) -> str:
     return json.dumps(rec, separators=(",", ":"), allow_nan=False)
 
 
+def log_loss(margin: Column, label: Column) -> Column:
+    """Natural log loss of a 0/1 label at a margin of any size."""
+    return F.greatest(margin, F.lit(0.0)) - margin * label + F.log1p(F.exp(-F.abs(margin)))
+
+
+def margins(samples: DataFrame, weights: DataFrame) -> DataFrame:
+    """Adds ``margin`` to samples (version, dt, sample_id, label, ids): the model's intercept plus the weights of their ids.
+
+    ``weights`` has (version, id, weight, intercept); ids that a version lacks add nothing, and
+    samples of a version without weights are left out.
+    """
+    used = weights.where("weight != 0").select("version", "id", "weight")
+    each = samples.withColumn("id", F.explode_outer("ids")).join(broadcast_if_small(used, bound_by=weights), ["version", "id"], "left")
+    summed = each.groupBy("version", "dt", "sample_id", "label").agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("_sum"))
+    # One row for each version.
+    intercepts = F.broadcast(weights.groupBy("version").agg(F.first("intercept").alias("intercept")))
+    return summed.join(intercepts, "version").select("version", "dt", "sample_id", "label", (F.col("_sum") + F.col("intercept")).alias("margin"))
+
+
+def roc_areas(scored: DataFrame, by: str, score: str = "probability", label: str = "label") -> DataFrame:
+    """(by, auc_roc): the ROC area of each group, with tied scores counted half; null if all labels are equal."""
+    lab = F.col(label).cast("bigint")
+    g = scored.groupBy(by, F.col(score).alias("score")).agg(F.sum(lab).alias("a"), F.sum(1 - lab).alias("b"))
+    upto = running_totals(g, [by], [F.col("score").desc()], -F.col("score"), ["a"])
+    sums = upto.groupBy(by).agg(
+        F.sum(F.col("b") * (F.col("a_upto") - F.col("a") / 2)).alias("_area"), (F.sum("a") * F.sum("b")).cast("double").alias("_pairs")
+    )
+    return sums.select(by, F.when(F.col("_pairs") > 0, F.col("_area") / F.col("_pairs")).alias("auc_roc"))
+
+
 def _score_groups(scored: DataFrame, score: str, label: str) -> DataFrame:
     lab = F.col(label).cast("bigint")
     g = scored.groupBy(F.col(score).alias("score")).agg(F.sum(lab).alias("a"), F.sum(1 - lab).alias("b"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ctrcraft.operators.joins import broadcast_if_small
-from ctrcraft.sources.workspace import ensure_checkpoint_dir, materialize
+from ctrcraft.sources.workspace import ensure_checkpoint_dir, materialize, stored
 
 # Rows of the largest group that one block, and so one task, orders on average.
 ROWS_PER_BLOCK = 250_000
@@ -86,6 +86,21 @@ def running_totals(
     )
 
 
+def numbered_in_order(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Adds ``name``: 0, 1, 2, ... without gaps in ascending order of ``column``, whose values are distinct.
+
+    Rows are dealt out by ranges and sorted in each. A range starts where those before it
+    end, so only one number per range is gathered.
+    """
+    ranges = df.repartitionByRange(column).sortWithinPartitions(column)
+    # The id holds the range's number above its lower 33 bits, and the row's place below.
+    rows = stored(ranges.withColumn("_at", F.monotonically_increasing_id())).withColumn("_range", F.shiftright("_at", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(starts), "_range").select(*df.columns, place.alias(name))
+
+
 def exact_cut_positions(values: DataFrame, group_cols: list[str], k: int = 5) -> DataFrame:
     """Exact equal-frequency cuts, one row per (group, j) with ``cut``, before merging.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -83,21 +84,40 @@ def train_day(spark: SparkSession, samples: DataFrame, dictionary: DataFrame, da
     return TrainedModel(model, size, day, scored, counts.get("train", 0), counts.get("test", 0))
 
 
-def store_model(spark: SparkSession, tm: TrainedModel, model_root: str, version: str, metrics: DataFrame) -> None:
-    """Store weights, model record and metrics under ``version``, then append the registry row.
+REGISTRY = "sequence int, version string, completed_at string, run string, strength double"
 
-    The registry row goes last, so a run stopped earlier leaves no registry entry and the
-    latest version is always a complete one. Registry rows are appended, never rewritten.
+
+def store_model(spark: SparkSession, tm: TrainedModel, model_root: str, version: str, metrics: DataFrame, strength: float | None = None) -> None:
+    """Store weights, model record and metrics of one run, then append the registry row.
+
+    Every run has folders of its own, which its registry row names, so training a version
+    again leaves the files of the earlier run as they are. The registry row goes last: a run stopped
+    before leaves no entry. Registry rows are appended, never rewritten.
     """
-    base = f"{model_root}/versions/version={version}"
-    M.weights_frame(spark, tm.model).write.mode("overwrite").parquet(f"{base}/weights")
-    spark.createDataFrame([(M.model_record(tm.model),)], "value string").coalesce(1).write.mode("overwrite").text(f"{base}/record")
-    metrics.write.mode("overwrite").parquet(f"{base}/metrics")
+    run = f"r{uuid.uuid4().hex}"
+    M.weights_frame(spark, tm.model).write.parquet(f"{model_root}/weights/run={run}")
+    spark.createDataFrame([(M.model_record(tm.model),)], "value string").coalesce(1).write.text(f"{model_root}/records/run={run}")
+    metrics.write.parquet(f"{model_root}/metrics/run={run}")
     seq = next_sequence(spark, model_root)
     now = _dt.datetime.now(_dt.timezone.utc).isoformat()
-    spark.createDataFrame([(seq, version, now)], "sequence int, version string, completed_at string").write.mode("append").parquet(
-        f"{model_root}/registry"
-    )
+    spark.createDataFrame([(seq, version, now, run, strength)], REGISTRY).write.mode("append").parquet(f"{model_root}/registry")
+
+
+def latest_runs(spark: SparkSession, model_root: str) -> DataFrame:
+    """(version, run): the last completed run of each stored version."""
+    try:
+        registry = spark.read.schema(REGISTRY).parquet(f"{model_root}/registry")
+    except AnalysisException:
+        registry = spark.createDataFrame([], REGISTRY)
+    return registry.groupBy("version").agg(F.max_by("run", "sequence").alias("run"))
+
+
+def read_weights(spark: SparkSession, model_root: str, versions: list[str]) -> DataFrame:
+    """(version, id, weight, intercept) of stored versions, from the last completed run of each."""
+    runs = latest_runs(spark, model_root).where(F.col("version").isin(versions))
+    weights = spark.read.parquet(f"{model_root}/weights")
+    # The registry has a row for each run, so the runs wanted are few.
+    return weights.join(F.broadcast(runs), "run").select("version", "id", "weight", "intercept")
 
 
 def next_sequence(spark: SparkSession, model_root: str) -> int:

@@ -6,6 +6,7 @@ import glob
 import math
 import os
 from collections import Counter
+from datetime import datetime, timezone
 
 import duckdb
 
@@ -25,6 +26,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 9)
+    if isinstance(v, datetime) and v.tzinfo:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

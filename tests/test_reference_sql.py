@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from ctrcraft.plans import encode_jobs, features, model, recall, samples
+from ctrcraft.plans import click_history, encode_jobs, features, model, recall, sample_build, samples
 from ctrcraft.plans.reference_sql import all_sql
 from tests.compare import assert_same_rows
 
-MODULES = (features, encode_jobs, samples, model, recall)
+MODULES = (features, encode_jobs, samples, model, recall, sample_build, click_history)
 
 
 def _query(name: str):
