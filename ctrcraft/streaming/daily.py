@@ -35,6 +35,7 @@ from ctrcraft.plans.model import chi_square_scores
 from ctrcraft.plans.samples import export_days
 from ctrcraft.schema import CARD_COUNT_COLUMNS, CARD_FIXED_CUTS, CARD_TOKEN_COLUMNS
 from ctrcraft.sinks.store import merge_outbox, read_outbox, write_days, write_once
+from ctrcraft.sinks.upserts import read_upserts, write_upserts
 from ctrcraft.sources.workspace import ensure_checkpoint_dir, materialize
 
 Recompute = Callable[[SparkSession, list[str], int], None]
@@ -117,25 +118,45 @@ def user_tag_stream(source: DataFrame, root: str) -> StreamingQuery:
     return start_daily_stream(source, f"{root}/state", f"{root}/checkpoint", recompute)
 
 
-def card_item_streams(members: DataFrame, ranks: DataFrame, root: str) -> list[StreamingQuery]:
-    """Top fifty items per card and day kept current while both inputs stream in.
+TOP_ITEMS = "dt string, cid string, rank int, aid string, sorting bigint, score double"
 
-    Each input keeps its own per-day state; a batch of either recomputes its days from
-    both states, so a membership and a rank match whichever arrives first.
+
+def card_item_stream(members: DataFrame, ranks: DataFrame, root: str) -> StreamingQuery:
+    """Top fifty items per card and day kept current while both inputs stream in, in any order.
+
+    Both are read as one stream of rows that name their source. A batch stores its rows and
+    ranks again only the cards that it touches: those with new members, and those that hold an
+    item with a new rank. :func:`card_top_items_so_far` reads the result.
     """
-    mcols, rcols = members.columns, ranks.columns
+    spark = members.sparkSession
+    ensure_checkpoint_dir(spark)
+    both = members.select(F.lit("members").alias("source"), "dt", "cid", "aid", F.lit(None).cast("string").alias("sorting")).unionByName(
+        ranks.select(F.lit("ranks").alias("source"), "dt", F.lit(None).cast("string").alias("cid"), "aid", "sorting")
+    )
 
-    def recompute(spark: SparkSession, days: list[str], batch_id: int) -> None:
-        m = stored_rows(spark, f"{root}/members_state", mcols, days)
-        r = stored_rows(spark, f"{root}/ranks_state", rcols, days)
-        if m is None or r is None:
-            return
-        write_days(R.card_top_items(R.card_item_pairs(m, r)), f"{root}/top_items", days)
-
-    q1 = start_daily_stream(members, f"{root}/members_state", f"{root}/members_checkpoint", recompute)
-    q1.awaitTermination()
-    q2 = start_daily_stream(ranks, f"{root}/ranks_state", f"{root}/ranks_checkpoint", recompute)
-    return [q1, q2]
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # A replay writes the same rows into the same folder.
+        batch.write.mode("overwrite").partitionBy("source", "dt").parquet(f"{root}/state/batch={batch_id}")
+        spark = batch.sparkSession
+        stored = spark.read.option("basePath", f"{root}/state").schema(
+            "cid string, aid string, sorting string, batch bigint, source string, dt string"
+        ).parquet(f"{root}/state").where(F.col("batch") <= batch_id)
+        new = stored.where(F.col("batch") == batch_id)
+        days = [r["dt"] for r in new.select("dt").distinct().collect()]
+        stored = stored.where(F.col("dt").isin(days))
+        held = stored.where("source = 'members'").select("dt", "cid", "aid")
+        reranked = held.join(new.where("source = 'ranks'").select("dt", "aid").distinct(), ["dt", "aid"], "left_semi").select("dt", "cid")
+        touched = materialize(new.where("source = 'members'").select("dt", "cid").union(reranked).distinct())
+        pairs = R.card_item_pairs(held.join(touched, ["dt", "cid"], "left_semi"), stored.where("source = 'ranks'").select("dt", "aid", "sorting"))
+        write_upserts(R.card_top_items(pairs), touched, f"{root}/top_items", batch_id)
+
+    writer = both.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
+    return writer.trigger(availableNow=True).start()
+
+
+def card_top_items_so_far(spark: SparkSession, root: str) -> DataFrame:
+    """(dt, cid, rank, aid, sorting, score) of all cards after the batches so far."""
+    return read_upserts(spark, f"{root}/top_items", ["dt", "cid"], TOP_ITEMS)
 
 
 def card_encode_stream(source: DataFrame, dictionary: DataFrame, root: str) -> StreamingQuery:
