@@ -115,7 +115,8 @@ def exact_cut_positions(values: DataFrame, group_cols: list[str], k: int = 5) ->
     targets = sizes.select(
         *group_cols, F.explode(F.sequence(F.lit(1), F.lit(k - 1))).alias("j"), "_total"
     ).select(*group_cols, "j", F.floor((F.col("j") * F.col("_total") + (k - 1)) / k).cast("bigint").alias("_t"))
-    hit = cum.join(targets, group_cols, "inner").where(
+    # A few targets for each group: broadcast, so that no group is gathered for the join.
+    hit = cum.join(broadcast_if_small(targets, 100_000), group_cols, "inner").where(
         (F.col("n_upto") - F.col("n") < F.col("_t")) & (F.col("_t") <= F.col("n_upto"))
     )
     return hit.select(*group_cols, F.col("j").cast("int").alias("j"), F.col("value").alias("cut"))
