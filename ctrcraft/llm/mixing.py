@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ctrcraft.llm.words import NOT_SPACE, word_count
@@ -13,6 +13,9 @@ from ctrcraft.sources.workspace import stored
 MAX_REPEATS = 3
 # Up to so many sources are sent to every task; a row takes about 100 bytes.
 SOURCES_TO_BROADCAST = 50_000
+# Draws that each source chooses from.
+DRAWS = 32
+
 
 def source_targets(sizes: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFrame:
     """Words that the mix should take from each source.
@@ -38,26 +41,38 @@ def source_targets(sizes: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFr
     return levels.select("source", "source_size", F.least("cap", reached * F.col("weight")).alias("target"))
 
 
+def _copies(rate: Column, seed: int, draw: Column) -> Column:
+    """How often a document is taken: the whole part of the rate, and once more as often as its fraction says."""
+    number = F.shiftrightunsigned(F.xxhash64(F.lit(seed), draw, F.col("doc_id")), 11) / F.lit(float(2**53))
+    return (F.floor(rate) + (number < rate - F.floor(rate)).cast("int")).cast("int")
+
+
 def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Adds size, source_size, target and ``copies`` to every document.
 
     A source is repeated at the rate target / source_size: each of its documents is taken
     floor(rate) times, and once more with a probability equal to the fraction, drawn from a
-    hash of the document's id and ``seed``, so reruns agree. Rows with the same id share
+    hash of the document's id and ``seed``, so reruns agree. Of several such draws a source takes
+    the one that comes nearest its target, which matters where it has few documents. Rows with the same id share
     their draw. Documents without words belong to the mix at their source's rate too, but
     add nothing to it; a source without any words has the rate 0.
     """
-    sized = docs.withColumn("size", word_count("text", NOT_SPACE))
-    totals = docs.select("source", word_count("text", NOT_SPACE).alias("_size")).groupBy("source").agg(
-        F.sum("_size").alias("source_size")
-    )
-    targets = stored(source_targets(totals)).withColumnRenamed("source", "_source")
+    sizes = stored(docs.select("doc_id", "source", word_count("text", NOT_SPACE).alias("_size")))
+    totals = sizes.groupBy("source").agg(F.sum("_size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(MAX_REPEATS)))).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("mix"), F.col("doc_id")), 11) / F.lit(float(2**53))
+    targets = stored(source_targets(totals).withColumn("_rate", rate)).withColumnRenamed("source", "_source")
+
+    def with_targets(rows: DataFrame, found: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(found, SOURCES_TO_BROADCAST), F.col("source").eqNullSafe(F.col("_source")))
+
+    taken = [F.sum(F.col("_size") * _copies(F.col("_rate"), seed, F.lit(i))) for i in range(DRAWS)]
+    drawn = with_targets(sizes, targets).groupBy("_source", "source_size", "target", "_rate").agg(F.array(*taken).alias("_taken"))
+    misses = F.transform("_taken", lambda words, i: F.struct(F.abs(words - F.col("target")).alias("words"), i.alias("draw")))
+    chosen = stored(drawn.select("_source", "source_size", "target", "_rate", F.array_min(misses)["draw"].alias("_draw")))
     return (
-        sized.join(broadcast_if_small(targets, SOURCES_TO_BROADCAST), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
-        .drop("_source")
+        with_targets(docs.withColumn("size", word_count("text", NOT_SPACE)), chosen)
+        .withColumn("copies", _copies(F.col("_rate"), seed, F.col("_draw")))
+        .drop("_source", "_rate", "_draw")
     )
 
 
