@@ -12,25 +12,36 @@ from ctrcraft.sources.workspace import materialize
 TOTALS_ID = -1
 
 
-def chi_square(ids: DataFrame, group_cols: list[str] = ["dt"]) -> DataFrame:
-    """(group..., id, a, b, statistic): Pearson chi-square of each id against the label.
-
-    ``group_cols`` (at least one, usually ``dt``) scores each group on its own; ids must
-    be non-negative.
-    P and Q count positive and negative samples of the group; a and b those containing
-    the id. statistic = (P+Q)(aQ-bP)^2 / ((a+b)(P+Q-a-b)PQ) in doubles, 0 when the
-    denominator is 0. Both counts are sums with map-side combining, so a frequent id
-    costs no more than a rare one.
-    """
+def label_counts(ids: DataFrame, group_cols: list[str]) -> DataFrame:
+    """(group..., id, a, b): positive and negative samples with each id, and of all samples under ``TOTALS_ID``."""
     lab = F.col("label").cast("bigint")
     # Every sample also contributes one row under the id -1 (ids are non-negative), so a
     # single aggregation yields both the per-id counts and the class totals P and Q.
     marked = F.concat(F.array(F.lit(TOTALS_ID)), F.col("ids").cast("array<bigint>"))
-    counts = (
+    return (
         ids.select(*group_cols, lab.alias("label"), F.explode(marked).alias("id"))
         .groupBy(*group_cols, "id")
         .agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
     )
+
+
+def chi_square(ids: DataFrame, group_cols: list[str] = ["dt"]) -> DataFrame:
+    """(group..., id, a, b, statistic): Pearson chi-square of each id against the label.
+
+    ``group_cols`` (at least one, usually ``dt``) scores each group on its own; ids must
+    be non-negative. Both counts are sums with map-side combining, so a frequent id
+    costs no more than a rare one.
+    """
+    return chi_square_of(label_counts(ids, group_cols), group_cols)
+
+
+def chi_square_of(counts: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The statistics from :func:`label_counts`.
+
+    P and Q count positive and negative samples of the group; a and b those containing
+    the id. statistic = (P+Q)(aQ-bP)^2 / ((a+b)(P+Q-a-b)PQ) in doubles, 0 when the
+    denominator is 0.
+    """
     pq = counts.where(F.col("id") == TOTALS_ID).select(*group_cols, F.col("a").alias("P"), F.col("b").alias("Q"))
     ab = counts.where(F.col("id") != TOTALS_ID)
     # One row per group: adaptive execution broadcasts it from its measured size.

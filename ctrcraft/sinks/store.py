@@ -42,14 +42,6 @@ def write_days(df: DataFrame, table_root: str, days: list[str], fmt: str = "parq
             empty.write.mode("overwrite").format(fmt).save(day_path(table_root, d))
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless a finished table is there already, which then stays."""
-    try:
-        df.sparkSession.read.parquet(path)
-    except AnalysisException:
-        df.write.mode("overwrite").parquet(path)
-
-
 def read_stored(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
     """All stored days of a table written by :func:`write_days`, ``dt`` as a string.
 

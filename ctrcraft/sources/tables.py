@@ -23,12 +23,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_day(spark: SparkSession, tables_dir: str, name: str, day: str, columns=None) -> DataFrame:
-    """Rows of one day partition; ``columns`` (without ``dt``) narrows the scan."""
-    df = read_table(spark, tables_dir, name).where(F.col("dt") == F.lit(day))
-    return df.select(*columns) if columns else df
-
-
 def latest_day(df: DataFrame) -> str | None:
     """The most recent ``dt`` of a table: the day a daily run processes by default.
 

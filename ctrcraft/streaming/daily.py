@@ -4,118 +4,140 @@ Rows of a daily table arrive as a stream, in any order and any number of
 micro-batches, repeats and late rows included. Every job follows one pattern,
 driven by ``foreachBatch``:
 
-1. The micro-batch's rows are stored under ``<state>/rows/batch=<id>/dt=<day>``.
-   The folder is named by the batch id and overwritten on a replay, so a batch
-   retried after a failure is stored once (together with the stream checkpoint
-   this makes the state exactly-once).
-2. The days the batch touched are recomputed from all stored rows of those days
-   with the same DataFrame operators as the batch jobs, and their outputs are
-   replaced day by day (an upsert per day and key).
+1. The micro-batch's rows are stored under ``<root>/state/batch=<id>``. The folder is
+   named by the batch id and overwritten on a replay, so a batch retried after a failure is
+   stored once (together with the stream checkpoint this makes the state exactly-once).
+2. Only the keys that the batch touches (samples, users or cards of a day) are worked out
+   again, from all their rows so far, with the same DataFrame operators as the batch jobs.
+   What was known about these keys is replaced.
 
 So when all rows have arrived the outputs equal the batch job's, exact repeats
 change nothing, and a key that later turns out to conflict is withdrawn.
-Keeping the state per day bounds each recomputation by one day's rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ctrcraft.operators import discretize as D
 from ctrcraft.operators import recall as R
+from ctrcraft.operators import samples as S
+from ctrcraft.operators.dedupe import key_versions
 from ctrcraft.operators.encode import drop_empty, encode_cells, token_list
 from ctrcraft.operators.messages import entity_feature_messages, user_tag_messages
+from ctrcraft.operators.selection import chi_square_of, label_counts
 from ctrcraft.plans.features import card_rows
-from ctrcraft.plans.model import chi_square_scores
-from ctrcraft.plans.samples import export_days
 from ctrcraft.schema import CARD_COUNT_COLUMNS, CARD_FIXED_CUTS, CARD_TOKEN_COLUMNS
-from ctrcraft.sinks.store import merge_outbox, read_outbox, write_days, write_once
 from ctrcraft.sinks.upserts import read_upserts, write_upserts
 from ctrcraft.sources.workspace import ensure_checkpoint_dir, materialize
 
-Recompute = Callable[[SparkSession, list[str], int], None]
+# Takes all rows so far of the keys that a batch touches (with ``batch``, the one that
+# brought each row), these keys, and the batch's id.
+Update = Callable[[DataFrame, DataFrame, int], None]
 
 
-def stored_rows(spark: SparkSession, state_root: str, columns: list[str], days: list[str]) -> DataFrame:
-    """All stored stream rows of ``days`` (every batch), with the source columns only."""
-    try:
-        df = spark.read.option("basePath", f"{state_root}/rows").parquet(f"{state_root}/rows")
-    except AnalysisException:
-        return None
-    df = df.withColumn("dt", F.col("dt").cast("string"))
-    return df.where(F.col("dt").isin(days)).select(*columns)
-
-
-def start_daily_stream(
-    source: DataFrame, state_root: str, checkpoint: str, recompute: Recompute, available_now: bool = True
-) -> StreamingQuery:
-    """Store each micro-batch by batch id, then recompute the days it touched."""
-    spark = source.sparkSession
-    ensure_checkpoint_dir(spark)
+def start_keyed_stream(source: DataFrame, keys: list[str], root: str, update: Update) -> StreamingQuery:
+    """Store each micro-batch by its id, then update the ``keys`` (``dt`` among them) that it touches."""
+    ensure_checkpoint_dir(source.sparkSession)
+    schema = source.select(*[c for c in source.columns if c != "dt"]).schema.add("batch", "long").add("dt", "string")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("dt").parquet(f"{state_root}/rows/batch={batch_id}")
-        days = [r["dt"] for r in batch.select("dt").distinct().collect() if r["dt"] is not None]
+        batch.write.mode("overwrite").partitionBy("dt").parquet(f"{root}/state/batch={batch_id}")
+        stored = batch.sparkSession.read.schema(schema).parquet(f"{root}/state").where(F.col("batch") <= batch_id)
+        touched = materialize(stored.where(F.col("batch") == batch_id).select(*keys).distinct())
+        days = [r["dt"] for r in touched.select("dt").distinct().collect()]
         if days:
-            recompute(batch.sparkSession, sorted(days), batch_id)
+            rows = stored.where(F.col("dt").isin(days)).join(touched, keys, "left_semi")
+            update(materialize(rows.select(*source.columns, "batch")), touched, batch_id)
 
-    writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
+    return writer.trigger(availableNow=True).start()
+
+
+def _appeared(rows: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+    """Keys whose first row came with this batch. Later rows of a key repeat it or withdraw it, so only these have news."""
+    return rows.groupBy(*keys).agg(F.min("batch").alias("_first")).where(F.col("_first") == batch_id).select(*keys)
 
 
 # ---------------------------------------------------------------- jobs
 
+LINES = "dt string, sample_id bigint, label int, line string"
+QUARANTINE = "dt string, sample_id bigint, reason string, rows bigint, copies bigint"
+
 
 def sample_export_stream(source: DataFrame, root: str) -> StreamingQuery:
-    """LIBSVM export kept current per day: lines, text files and quarantine under ``root/export``."""
-    cols = source.columns
+    """LIBSVM export kept current per sample: lines, new text files and quarantine under ``root/export``.
 
-    def recompute(spark: SparkSession, days: list[str], batch_id: int) -> None:
-        rows = stored_rows(spark, f"{root}/state", cols, days)
-        export_days(spark, rows, days, f"{root}/export")
+    Every batch adds text files with the lines of samples that it brings for the first time, under
+    ``libsvm/batch=<id>/dt=<day>``. Text can't be taken back: a sample that conflicts later goes to the
+    quarantine and out of :func:`exported_lines`, but stays in the file that had it.
+    """
+
+    def update(rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        versions = materialize(key_versions(rows.drop("batch"), S.SAMPLE_KEYS))
+        lines = S.libsvm_lines(S.sample_ids_from_versions(versions))
+        write_upserts(lines, touched, f"{root}/export/lines", batch_id)
+        write_upserts(S.quarantine_from_versions(versions), touched, f"{root}/export/quarantine", batch_id)
+        new = lines.join(_appeared(rows, S.SAMPLE_KEYS, batch_id), S.SAMPLE_KEYS, "left_semi")
+        new.select("dt", F.col("line").alias("value")).write.mode("overwrite").partitionBy("dt").text(f"{root}/export/libsvm/batch={batch_id}")
+
+    return start_keyed_stream(source, S.SAMPLE_KEYS, root, update)
 
-    return start_daily_stream(source, f"{root}/state", f"{root}/checkpoint", recompute)
+
+def exported_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(dt, sample_id, label, line) of all accepted samples so far."""
+    return read_upserts(spark, f"{root}/export/lines", S.SAMPLE_KEYS, LINES)
 
 
 def chi_square_stream(source: DataFrame, root: str) -> StreamingQuery:
-    """Per-day chi-square statistics kept current under ``root/chi_square``."""
-    cols = source.columns
+    """Counts behind the per-day chi-square statistics, kept current under ``root/counts``.
+
+    A batch stores by how much it changes the counts of each id: what its samples add up to
+    now, less what they added up to before. :func:`chi_square_so_far` reads the statistics.
+    """
 
-    def recompute(spark: SparkSession, days: list[str], batch_id: int) -> None:
-        rows = stored_rows(spark, f"{root}/state", cols, days)
-        write_days(chi_square_scores(rows), f"{root}/chi_square", days)
+    def update(rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        counts = lambda some: label_counts(S.sample_ids(some.drop("batch")), ["dt"])
+        before = counts(rows.where(F.col("batch") < batch_id)).select("dt", "id", (-F.col("a")).alias("a"), (-F.col("b")).alias("b"))
+        change = counts(rows).unionByName(before).groupBy("dt", "id").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+        change.where("a != 0 or b != 0").write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
 
-    return start_daily_stream(source, f"{root}/state", f"{root}/checkpoint", recompute)
+    return start_keyed_stream(source, S.SAMPLE_KEYS, root, update)
+
+
+def chi_square_so_far(spark: SparkSession, root: str) -> DataFrame:
+    """(dt, id, a, b, statistic) over the samples so far."""
+    changes = spark.read.schema("dt string, id bigint, a bigint, b bigint").parquet(f"{root}/counts")
+    counts = changes.groupBy("dt", "id").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).where("a + b > 0")
+    return chi_square_of(counts, ["dt"])
+
+
+TOP_TAGS = "dt string, uid string, rank int, tag string, score double"
 
 
 def user_tag_stream(source: DataFrame, root: str) -> StreamingQuery:
-    """Top three style tags per user and day kept current under ``root/top_tags``.
+    """Top three style tags per user and day kept current; :func:`user_tags_so_far` reads them.
 
-    After each recompute the day's u2p messages are compared with the outbox: only new
-    or changed rankings are logged as sent (``root/sent``), and the outbox is replaced
-    by the day's current messages, so a withdrawn user's message is removed.
+    ``root/sent`` logs a user's u2p message of a day once, when the ranking first appears.
     """
-    cols = source.columns
 
-    def recompute(spark: SparkSession, days: list[str], batch_id: int) -> None:
-        rows = stored_rows(spark, f"{root}/state", cols, days)
-        ranked = materialize(R.user_top_tags(rows))
-        write_days(ranked, f"{root}/top_tags", days)
-        msgs = user_tag_messages(ranked).select("dt", F.col("uid").alias("key"), "value")
-        sent = read_outbox(spark, f"{root}/outbox").where((F.col("mtype") == "u2p") & F.col("dt").isin(days)).select("dt", "key", "value")
-        changed = materialize(msgs.join(sent, ["dt", "key", "value"], "left_anti"))
-        # A replayed batch finds nothing changed; what it sent the first time stays logged.
-        write_once(changed, f"{root}/sent/batch={batch_id}")
-        # The outbox mirrors the days' current rankings: a withdrawn user's message goes.
-        merge_outbox(spark, f"{root}/outbox", msgs, "u2p", days, whole_days=True)
+    def update(rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        ranked = materialize(R.user_top_tags(rows.drop("batch")))
+        write_upserts(ranked, touched, f"{root}/top_tags", batch_id)
+        new = ranked.join(_appeared(rows, ["dt", "uid"], batch_id), ["dt", "uid"], "left_semi")
+        messages = user_tag_messages(new).select("dt", F.col("uid").alias("key"), "value")
+        messages.write.mode("overwrite").parquet(f"{root}/sent/batch={batch_id}")
+
+    return start_keyed_stream(source, ["dt", "uid"], root, update)
+
 
-    return start_daily_stream(source, f"{root}/state", f"{root}/checkpoint", recompute)
+def user_tags_so_far(spark: SparkSession, root: str) -> DataFrame:
+    """(dt, uid, rank, tag, score) of all users after the batches so far."""
+    return read_upserts(spark, f"{root}/top_tags", ["dt", "uid"], TOP_TAGS)
 
 
 TOP_ITEMS = "dt string, cid string, rank int, aid string, sorting bigint, score double"
@@ -159,26 +181,29 @@ def card_top_items_so_far(spark: SparkSession, root: str) -> DataFrame:
     return read_upserts(spark, f"{root}/top_items", ["dt", "cid"], TOP_ITEMS)
 
 
+ENCODED_CELLS = CARD_TOKEN_COLUMNS + [f"{c}_bucketed" for c in CARD_COUNT_COLUMNS]
+
+
 def card_encode_stream(source: DataFrame, dictionary: DataFrame, root: str) -> StreamingQuery:
     """Card rows bucketed by fixed cuts and encoded with their day's dictionary, one row per (dt, cid).
 
-    A c2f message is logged as sent (``root/sent``) when a card's encoded row first
-    appears or changes; the outbox holds the days' current messages.
+    ``root/sent`` logs a card's c2f message of a day once, when its encoded row first appears.
+    :func:`encoded_cards_so_far` reads the rows.
     """
-    cols = source.columns
-    cells = CARD_TOKEN_COLUMNS + [f"{c}_bucketed" for c in CARD_COUNT_COLUMNS]
-
-    def recompute(spark: SparkSession, days: list[str], batch_id: int) -> None:
-        rows = card_rows(stored_rows(spark, f"{root}/state", cols, days))
-        bucketed = D.bucket_card_counts(rows, CARD_FIXED_CUTS, ["dt", "cid", *CARD_TOKEN_COLUMNS])
-        enc = encode_cells(bucketed, ["dt", "cid"], {c: token_list(F.col(c)) for c in cells}, dictionary.where(F.col("dt").isin(days)))
-        enc = materialize(drop_empty(enc, cells))
-        write_days(enc, f"{root}/encoded", days)
-        msgs = entity_feature_messages(enc, "cid", cells, keep=["dt"]).select("dt", F.col("cid").alias("key"), "value")
-        sent = read_outbox(spark, f"{root}/outbox").where((F.col("mtype") == "c2f") & F.col("dt").isin(days)).select("dt", "key", "value")
-        changed = materialize(msgs.join(sent, ["dt", "key", "value"], "left_anti"))
-        # A replayed batch finds nothing changed; what it sent the first time stays logged.
-        write_once(changed, f"{root}/sent/batch={batch_id}")
-        merge_outbox(spark, f"{root}/outbox", msgs, "c2f", days, whole_days=True)
-
-    return start_daily_stream(source, f"{root}/state", f"{root}/checkpoint", recompute)
+
+    def update(rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        bucketed = D.bucket_card_counts(card_rows(rows.drop("batch")), CARD_FIXED_CUTS, ["dt", "cid", *CARD_TOKEN_COLUMNS])
+        words = dictionary.join(F.broadcast(touched.select("dt").distinct()), "dt", "left_semi")
+        encoded = encode_cells(bucketed, ["dt", "cid"], {c: token_list(F.col(c)) for c in ENCODED_CELLS}, words)
+        encoded = materialize(drop_empty(encoded, ENCODED_CELLS))
+        write_upserts(encoded, touched, f"{root}/encoded", batch_id)
+        new = encoded.join(_appeared(rows, ["dt", "cid"], batch_id), ["dt", "cid"], "left_semi")
+        messages = entity_feature_messages(new, "cid", ENCODED_CELLS, keep=["dt"]).select("dt", F.col("cid").alias("key"), "value")
+        messages.write.mode("overwrite").parquet(f"{root}/sent/batch={batch_id}")
+
+    return start_keyed_stream(source, ["dt", "cid"], root, update)
+
+
+def encoded_cards_so_far(spark: SparkSession, root: str) -> DataFrame:
+    """(dt, cid, encoded cells) of all cards after the batches so far."""
+    return read_upserts(spark, f"{root}/encoded", ["dt", "cid"], ", ".join(f"{c} string" for c in ["dt", "cid", *ENCODED_CELLS]))

@@ -8,7 +8,7 @@ from ctrcraft.operators.model import binned_roc_area
 from ctrcraft.operators.recall import usable_ranks
 from ctrcraft.plans.features import read_allow_list
 from ctrcraft.plans.publish import publish_outbox
-from ctrcraft.sinks.store import merge_outbox, write_days, write_once
+from ctrcraft.sinks.store import merge_outbox, write_days
 
 
 def test_a_redone_day_without_rows_is_emptied(spark):
@@ -47,13 +47,6 @@ def test_a_message_changed_back_is_delivered_again(spark):
     assert sorted(r["value"] for r in spark.read.text(f"{root}/spool").select("value").collect()) == ["a", "a", "b"]
 
 
-def test_a_replayed_write_keeps_the_first_result(spark):
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/batch=0"
-    write_once(spark.range(1), path)
-    write_once(spark.range(0), path)
-    assert spark.read.parquet(path).count() == 1
-
-
 def test_white_space_and_large_ranks(spark):
     lines = spark.createDataFrame([("1,\t2 ,3",)], "line string")
     assert sorted(r["id"] for r in read_allow_list(lines).collect()) == [1, 2, 3]
