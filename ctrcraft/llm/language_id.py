@@ -122,7 +122,11 @@ def fit(labelled: DataFrame, vocabulary: str, texts: int = FIT_TEXTS) -> PieceMo
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = labelled.where("lang is not null and text is not null and doc_id is not null")
-    chosen = usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= texts)
+    # Only the smallest hashes are ranked: with many texts, about four times as many as wanted.
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_all"))
+    highest = F.least(F.lit(1.0), F.lit(4.0 * texts) / F.col("_all")) * F.lit(2.0**64) - F.lit(2.0**63)
+    few = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(F.xxhash64("doc_id").cast("double") <= highest)
+    chosen = few.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= texts)
     # So many ids for each language at most, whatever the number of texts.
     sample = usable.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select("lang", "text")
 
