@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for checkpoints and stored outputs.
 
     It is ``spark.checkpoint.dir`` (or the checkpoint folder already set on the context).
-    When neither is set, a ``ctrcraft-checkpoints`` folder under the SQL warehouse
-    location is used and becomes the checkpoint folder: the warehouse is where the
-    cluster keeps its shared tables.
+    A local session without one gets a ``ctrcraft-checkpoints`` folder under its SQL warehouse; on
+    a cluster that folder may lie on one machine alone, so the setting is required there.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ctrcraft-checkpoints"
         spark.sparkContext.setCheckpointDir(d)
     return d
