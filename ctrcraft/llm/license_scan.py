@@ -35,10 +35,10 @@ NOTICES = {
 }
 # Words in a rolling gram: the shortest phrases have two.
 GRAM = 2
-# Share of a notice's grams that a span must hold.
+# A span must hold more than this share of a notice's grams.
 MIN_COVERAGE = 0.8
-# Diagonals that lie at most so many words apart are one span.
-MAX_SHIFT = 2
+# Diagonals that lie at most so many words apart are one span, as with "under the terms of the".
+MAX_SHIFT = 3
 # Words that tell similar notices apart. A version 2.0 is often written as 2, so 0 is none of them.
 TELLING = r"^([1-9][0-9]*|nc|nd|sa|lesser|affero)$"
 
@@ -77,7 +77,7 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     at word p of a document and word t of a template votes for the diagonal p - t. A
     phrase is found where one diagonal has all its pairs. For notices, diagonals close to
     each other are merged, as added or missing words shift them, and a span stands if its
-    pairs cover at least 80% of the template; ``score`` is that share. As one missing pair may
+    pairs cover more than 80% of the template; ``score`` is that share. As one missing pair may
     be what names the licence, the words of the span that tell licences apart must also be
     those of the template, in the same order. Templates are an argument of a few hundred
     rows, so they are sent to every task.
@@ -102,7 +102,7 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         .groupBy("doc_id", "text_hash", "template", "label", "exact", "n_grams", "telling", "_span")
         .agg(F.min("diagonal").alias("start"), F.min(F.col("diagonal") + F.array_min("places")).alias("_first"), F.max("diagonal").alias("_shifted"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("_covered"))
         .withColumn("score", F.col("_covered") / F.col("n_grams"))
-        .where(F.col("score") >= MIN_COVERAGE)
+        .where(F.col("score") > MIN_COVERAGE)
     )
     numbered = F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word")))
     told = split.select(
