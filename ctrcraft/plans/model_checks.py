@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,28 @@ def feature_deviations(train: DataFrame) -> DataFrame:
     return held.select("id", F.sqrt((F.col("k") - F.col("k") * F.col("k") / n) / max(n - 1, 1)).alias("deviation"))
 
 
+def part_counts(ids: DataFrame) -> dict[str, tuple[int, int]]:
+    """Samples and different labels of each part ('train', 'test') that has samples."""
+    counts = ids.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("labels"))
+    return {r["part"]: (r["n"], r["labels"]) for r in counts.collect()}
+
+
+def penalised_fit(
+    spark: SparkSession, vectors: DataFrame, deviations: DataFrame, strength: float
+) -> tuple[LogisticRegressionModel, DataFrame, tuple[float, int, float | None, float | None]]:
+    """The model fitted with an L1 ``strength``, its scored test samples, and (objective, nonzero, test_loss, auc_roc).
+
+    ``vectors`` has (sample_id, label, part, features), ``deviations`` comes from :func:`feature_deviations`.
+    """
+    model = M.fit_logistic(vectors.where("part = 'train'"), strength=strength)
+    weights = M.weights_frame(spark, model).where("weight != 0")
+    penalty = weights.join(deviations, "id").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.abs("weight") * F.col("deviation")), F.lit(0.0)).alias("sum")).first()
+    scored = M.predictions(model, vectors, ["sample_id", "label", "part"])
+    losses = {r["part"]: r["loss"] for r in scored.groupBy("part").agg(F.avg(M.log_loss(F.col("margin"), F.col("label"))).alias("loss")).collect()}
+    test = scored.where("part = 'test'")
+    return model, test, (losses["train"] + strength * penalty["sum"], penalty["n"], losses.get("test"), M.area_metrics(test).first()["auc_roc"])
+
+
 def penalty_search_job(
     spark: SparkSession, samples: DataFrame, dictionary: DataFrame, day: str, model_root: str, strengths: list[float] = STRENGTHS
 ) -> DataFrame:
@@ -34,22 +57,17 @@ def penalty_search_job(
     """
     ids = materialize(day_samples(samples, day))
     train = ids.where("part = 'train'")
-    counts = {r["part"]: r for r in ids.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("labels")).collect()}
-    if "train" not in counts or counts["train"]["labels"] < 2:
+    counts = part_counts(ids)
+    if counts.get("train", (0, 0))[1] < 2:
         return spark.createDataFrame([], f"{SEARCH}, chosen boolean")
     size = day_width(ids, dictionary, day)
     vectors = materialize(M.vectorize(ids, size).select("sample_id", "label", "part", "features"))
     deviations = materialize(feature_deviations(train))
     rows, models = [], {}
     for strength in strengths:
-        model = M.fit_logistic(vectors.where("part = 'train'"), strength=strength)
-        weights = M.weights_frame(spark, model).where("weight != 0")
-        penalty = weights.join(deviations, "id").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.abs("weight") * F.col("deviation")), F.lit(0.0)).alias("sum")).first()
-        scored = M.predictions(model, vectors, ["sample_id", "label", "part"])
-        losses = {r["part"]: r["loss"] for r in scored.groupBy("part").agg(F.avg(M.log_loss(F.col("margin"), F.col("label"))).alias("loss")).collect()}
-        test = scored.where("part = 'test'")
-        models[strength] = TrainedModel(model, size, day, test, counts["train"]["n"], counts["test"]["n"] if "test" in counts else 0)
-        rows.append((strength, losses["train"] + strength * penalty["sum"], penalty["n"], losses.get("test"), M.area_metrics(test).first()["auc_roc"]))
+        model, test, found = penalised_fit(spark, vectors, deviations, strength)
+        models[strength] = TrainedModel(model, size, day, test, counts["train"][0], counts.get("test", (0, 0))[0])
+        rows.append((strength, *found))
     best = min(rows, key=lambda r: (r[3] if r[3] is not None else 0.0, -r[0]))[0]
     found = spark.createDataFrame(rows, SEARCH).withColumn("chosen", F.col("strength") == best)
     store_model(spark, models[best], model_root, f"{day}-l1", found.where("chosen"), best)
