@@ -14,7 +14,7 @@ from ctrcraft.plans.features import card_rows
 from ctrcraft.schema import SAMPLE_FEATURE_COLUMNS
 from ctrcraft.sinks.store import read_stored, write_days
 from ctrcraft.sources.tables import days, latest_day, read_table
-from ctrcraft.sources.workspace import workspace
+from ctrcraft.sources.workspace import stored, workspace
 
 
 def _plain(cells: list[str]) -> list[Column]:
@@ -47,12 +47,13 @@ def point_in_time_samples_job(spark: SparkSession, samples: DataFrame, users: Da
     ``samples`` are replaced in ``root/samples_point_in_time``.
     """
     day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int")).cast("string")
-    shown = accepted_samples(samples).select("dt", "sample_id", "uid", "cid", F.col("label").cast("int").alias("label"), day.alias("day"))
+    # Read four times below.
+    shown = stored(accepted_samples(samples).select("dt", "sample_id", "uid", "cid", F.col("label").cast("int").alias("label"), day.alias("day")))
 
     def earlier(features: DataFrame, key: str, cells: list[str], name: str) -> DataFrame:
         found = latest_before(shown, features, key).where("version_dt is not null")
         rows = features.select(key, F.col("dt").alias("version_dt"), *_plain(cells))
-        # A hot card's impressions all meet the same few rows: broadcast them, or let the join split them.
+        # A hot card's impressions all meet the same few rows: broadcast them if they are few, or let the join split them.
         return broadcast_if_small(found.join(rows, [key, "version_dt"]).withColumnRenamed("version_dt", name))
 
     built = shown.join(earlier(users, "uid", USER_CELLS, "user_dt"), ["uid", "day"], "left")

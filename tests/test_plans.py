@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ctrcraft.operators import joins
 from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.plans import encode_jobs, features, model, recall, samples
 from ctrcraft.sinks.store import done_days
@@ -97,6 +98,14 @@ def test_a_lookup_too_large_to_broadcast_lets_the_join_split_hot_keys(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_wide_lookups_are_broadcast_only_if_they_have_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_WIDE_ROWS", 10)
+    narrow = spark.range(11).select(F.col("id").alias("k"), F.lit("x").alias("cell"))
+    wide = narrow.select("k", *[F.col("cell").alias(f"cell{i}") for i in range(9)])
+    hinted = lambda df: "broadcast" in spark.range(5).withColumnRenamed("id", "k").join(broadcast_if_small(df), "k")._jdf.queryExecution().logical().toString()
+    assert hinted(narrow) and hinted(wide.where("k < 10")) and not hinted(wide)
+
+
 def test_a_backfill_that_fails_keeps_its_finished_days(spark, sf0001, monkeypatch):
     table = read_table(spark, sf0001, "ctr_samples")
     days = ["2026-10-01", "2026-10-02", "2026-10-03", "2026-10-04"]
