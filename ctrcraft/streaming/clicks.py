@@ -5,13 +5,10 @@ Both read labelled samples as a stream and keep state only for what can still ch
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ctrcraft.operators.samples import good_label
 from ctrcraft.sinks.upserts import read_upserts, write_upserts
@@ -72,60 +69,39 @@ def hourly_clicks(spark: SparkSession, root: str) -> DataFrame:
 VISITS = "uid string, visit_start timestamp, visit_end timestamp, impressions bigint, clicks bigint, cards bigint"
 
 
-def visits_of(samples: pd.DataFrame, gap: int = VISIT_GAP_MICROS) -> pd.DataFrame:
-    """(start, end, impressions, clicks, cards) of one user's samples (at, cid, label), with times in microseconds."""
-    ordered = samples.sort_values("at")
-    visit = (ordered["at"].diff() >= gap).cumsum()
-    return ordered.groupby(visit).agg(
-        start=("at", "min"), end=("at", "max"), impressions=("at", "size"), clicks=("label", "sum"), cards=("cid", "nunique")
+def visits_of(samples: DataFrame, gap: int = VISIT_GAP_MICROS) -> DataFrame:
+    """The visits in distinct samples (uid, at, cid, label), with times in microseconds."""
+    in_order = Window.partitionBy("uid").orderBy("at")
+    begins = F.coalesce(F.col("at") - F.lag("at").over(in_order) >= gap, F.lit(False))
+    marked = samples.withColumn("_begins", begins.cast("int"))
+    numbered = marked.withColumn("_visit", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    found = numbered.groupBy("uid", "_visit").agg(
+        F.timestamp_micros(F.min("at")).alias("visit_start"), F.timestamp_micros(F.max("at")).alias("visit_end"),
+        F.count(F.lit(1)).alias("impressions"), F.sum(F.col("label").cast("bigint")).alias("clicks"), F.count_distinct("cid").alias("cards"),
     )
-
-
-class VisitState(StatefulProcessor):
-    """Remembers each user's distinct samples and returns all their visits whenever new ones arrive."""
-
-    columns = ["dt", "sample_id", "at", "cid", "label"]
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.samples = handle.getListState("samples", "dt string, sample_id bigint, at bigint, cid string, label int")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = pd.DataFrame(list(self.samples.get()), columns=self.columns)
-        seen = set(zip(known["dt"], known["sample_id"], strict=True))
-        arrived = pd.concat(list(rows))[self.columns].drop_duplicates(["dt", "sample_id"])
-        new = arrived[[k not in seen for k in zip(arrived["dt"], arrived["sample_id"], strict=True)]]
-        if len(new):
-            self.samples.appendList([(str(d), int(i), int(a), str(c), int(x)) for d, i, a, c, x in new.itertuples(index=False)])
-            visits = visits_of(pd.concat([known, new]) if len(known) else new)
-            visits.insert(0, "uid", key[0])
-            yield visits
-
-    def close(self) -> None:
-        pass
+    return found.drop("_visit")
 
 
 def user_visits_stream(source: DataFrame, root: str) -> StreamingQuery:
     """Every user's visits, for samples that arrive in any order, repeats and late ones included.
 
-    State is kept per user, so a batch works on its own users alone. A late sample can join two
-    visits: all visits of its user are then replaced. The session must keep streaming state in RocksDB
+    Each batch stores the samples that it brings for the first time, and works out the visits of
+    their users again. A late sample can join two visits: all visits of its user are then replaced. As
+    every sample is remembered, the session must keep streaming state in RocksDB
     (``spark.sql.streaming.stateStore.providerClass``).
     """
     if source.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass") != ROCKSDB:
         raise ValueError(f"set spark.sql.streaming.stateStore.providerClass to {ROCKSDB}")
     rows = source.where(good_label()).select("uid", "dt", "sample_id", F.unix_micros("ts").alias("at"), "cid", F.col("label").cast("int").alias("label"))
-    found = rows.groupBy("uid").transformWithStateInPandas(
-        VisitState(), "uid string, start bigint, end bigint, impressions bigint, clicks bigint, cards bigint", "Update", "None"
-    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        visits = batch.select(
-            "uid", F.timestamp_micros("start").alias("visit_start"), F.timestamp_micros("end").alias("visit_end"), "impressions", "clicks", "cards"
-        ).persist()
-        write_upserts(visits, visits.select("uid"), f"{root}/visits", batch_id)
-        visits.unpersist()
+        batch.select("uid", "at", "cid", "label").write.mode("overwrite").parquet(f"{root}/samples/batch={batch_id}")
+        samples = batch.sparkSession.read.schema("uid string, at bigint, cid string, label int, batch bigint").parquet(f"{root}/samples")
+        touched = samples.where(F.col("batch") == batch_id).select("uid").distinct()
+        known = samples.where(F.col("batch") <= batch_id).join(touched, "uid", "left_semi")
+        write_upserts(visits_of(known), touched, f"{root}/visits", batch_id)
 
-    return _started(found, root, on_batch)
+    return _started(rows.dropDuplicates(["dt", "sample_id"]), root, on_batch)
 
 
 def user_visits(spark: SparkSession, root: str) -> DataFrame:
