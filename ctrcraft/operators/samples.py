@@ -37,6 +37,12 @@ def id_set(columns: list[str] = SAMPLE_FEATURE_COLUMNS) -> Column:
     return F.array_sort(F.array_distinct(F.flatten(F.array(*[F.coalesce(cell_ids(F.col(c)), F.array().cast("array<bigint>")) for c in columns]))))
 
 
+def content_hash(samples: DataFrame) -> Column:
+    """A 64-bit hash of everything but the key, nulls included: copies of a sample share it, differing rows don't."""
+    others = [c for c in samples.columns if c not in SAMPLE_KEYS]
+    return F.xxhash64(*others, *[F.col(c).isNull() for c in others])
+
+
 def good_label() -> Column:
     return F.col("label").isNotNull() & F.col("label").isin(0, 1)
 
