@@ -26,6 +26,7 @@ from ctrcraft.sinks.store import done_days, mark_done, merge_outbox, read_stored
 from ctrcraft.sources.tables import days as all_days
 from ctrcraft.sources.tables import latest_day, read_table
 from ctrcraft.sources.workspace import materialize, workspace
+from ctrcraft.sources.workspace import stored as as_stored
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +80,7 @@ def card_feature_encode_job(
     days = _days(days)
     raw_days = raw.where(F.col("dt").isin(days))
     # One versions table feeds the quarantine, the cut fit and the encoding.
-    versions = materialize(key_versions(raw_days, ["dt", "cid"]))
+    versions = as_stored(key_versions(raw_days, ["dt", "cid"]))
     write_days(conflicts_of(versions, ["dt", "cid"]), f"{root}/quarantine/cards", days)
     rows = kept_rows(versions, ["dt", "cid"])
     cuts = fit_card_cuts(spark, rows, days, f"{root}/cuts/cards")
@@ -159,7 +160,7 @@ def user_feature_encode_job(
     days = _days(days)
     prof_days = profile.where(F.col("dt").isin(days))
     # One versions table feeds the quarantine, the cut fit and the bucketing.
-    versions = materialize(key_versions(prof_days, ["dt", "uid"]))
+    versions = as_stored(key_versions(prof_days, ["dt", "uid"]))
     write_days(conflicts_of(versions, ["dt", "uid"]), f"{root}/quarantine/users", days)
     rows = complete_rows(kept_rows(versions, ["dt", "uid"]))
     cuts = None
@@ -264,7 +265,7 @@ def encode_entity_job(
     ``publish`` the c2f (key ``cid``) or u2f messages then replace that day's messages.
     """
     rows_day = entities.where(F.col("dt") == day) if "dt" in entities.columns else entities.withColumn("dt", F.lit(day))
-    versions = materialize(key_versions(rows_day, ["dt", key]))
+    versions = as_stored(key_versions(rows_day, ["dt", key]))
     write_days(conflicts_of(versions, ["dt", key]), f"{root}/quarantine/{table}", [day])
     rows = kept_rows(versions, ["dt", key]).dropna(subset=[c for c, (kind, _) in spec.items() if kind == "list"] or [key])
     bucketed = D.quantile_columns(rows, spec) if quantile else D.bucket_columns(rows, spec)

@@ -12,17 +12,27 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ctrcraft.sources.workspace import materialize, stored
+from ctrcraft.sources.workspace import stored
 
 
 def day_path(table_root: str, day: str) -> str:
     return f"{table_root}/dt={day}"
 
 
+def _replace_partitions(df: DataFrame, root: str, by: list[str], fmt: str = "parquet") -> set[str]:
+    """Replaces the partitions that ``df`` has rows for, and returns their days, seen while writing."""
+    written = Observation()
+    (
+        df.observe(written, F.collect_set("dt").alias("days")).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(*by).format(fmt).save(root)
+    )
+    return {str(d) for d in written.get.get("days") or []}
+
+
 def write_days(df: DataFrame, table_root: str, days: list[str], fmt: str = "parquet") -> None:
     """Replace the partitions ``dt=d`` for every d in ``days`` with the rows of ``df`` (which has ``dt``).
 
@@ -30,13 +40,8 @@ def write_days(df: DataFrame, table_root: str, days: list[str], fmt: str = "parq
     without new rows is then cleared, whatever it held before, so every listed day ends up
     holding exactly its rows. Other days are untouched.
     """
-    rows = stored(df.where(F.col("dt").isin(list(days))))
-    filled = {str(r["dt"]) for r in rows.select("dt").distinct().collect()}
-    (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt").format(fmt).save(table_root)
-    )
-    empty = rows.where(F.lit(False)).drop("dt")
+    filled = _replace_partitions(df.where(F.col("dt").isin(list(days))), table_root, ["dt"], fmt)
+    empty = df.sparkSession.createDataFrame([], df.drop("dt").schema)
     for d in days:
         if d not in filled:
             empty.write.mode("overwrite").format(fmt).save(day_path(table_root, d))
@@ -109,8 +114,8 @@ def merge_outbox(spark: SparkSession, outbox_root: str, batch: DataFrame, mtype:
     A batch row replaces any stored row with the same (dt, mtype, key); other stored rows
     stay, so re-merging the same batch changes nothing. With ``whole_days`` the batch is
     a complete day's messages and replaces that day's messages of this type outright (a
-    redone day then drops keys it no longer produces). The merged partitions are
-    checkpointed to the shared folder and swapped in by one dynamic-overwrite job, so the
+    redone day then drops keys it no longer produces). Rows merged with stored ones are first
+    written to the shared folder and then swapped in by one dynamic-overwrite job, so the
     write never reads the files it replaces; listed days without messages are cleared
     only with ``whole_days``.
     """
@@ -122,14 +127,9 @@ def merge_outbox(spark: SparkSession, outbox_root: str, batch: DataFrame, mtype:
         merged = fresh
     else:
         kept = read_outbox(spark, outbox_root).where((F.col("mtype") == mtype) & F.col("dt").isin(days)).select("dt", "key", "value")
-        merged = kept.join(fresh.select("dt", "key"), ["dt", "key"], "left_anti").unionByName(fresh)
-    merged = materialize(merged)
-    (
-        merged.withColumn("mtype", F.lit(mtype)).select("key", "value", "dt", "mtype").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "mtype").parquet(outbox_root)
-    )
+        merged = stored(kept.join(fresh.select("dt", "key"), ["dt", "key"], "left_anti").unionByName(fresh))
+    present = _replace_partitions(merged.select("key", "value", "dt", F.lit(mtype).alias("mtype")), outbox_root, ["dt", "mtype"])
     if whole_days:
-        present = {r["dt"] for r in merged.select("dt").distinct().collect()}
         empty = spark.createDataFrame([], OUTBOX_SCHEMA)
         for d in days:
             if d not in present:
