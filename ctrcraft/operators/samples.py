@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ctrcraft.operators.dedupe import kept_rows, single_rows
+from ctrcraft.operators.dedupe import kept_rows, key_versions, single_rows
 from ctrcraft.schema import SAMPLE_FEATURE_COLUMNS, SPLIT_SALT, SPLIT_THRESHOLD
 
 SAMPLE_KEYS = ["dt", "sample_id"]
@@ -53,21 +53,33 @@ def accepted_samples(samples: DataFrame) -> DataFrame:
 
 
 def sample_ids(samples: DataFrame, columns: list[str] = SAMPLE_FEATURE_COLUMNS) -> DataFrame:
-    """(dt, sample_id, label, ids): one ascending id set per accepted sample."""
-    return accepted_samples(samples).select("dt", "sample_id", F.col("label").cast("int").alias("label"), id_set(columns).alias("ids"))
+    """(dt, sample_id, label, ids): one ascending id set per accepted sample.
+
+    Rows are cut down to their ids and a hash before the shuffle; a sample whose rows differ has different hashes.
+    """
+    rows = samples.select(*SAMPLE_KEYS, "label", id_set(columns).alias("ids"), content_hash(samples).alias("_version"))
+    per_sample = rows.groupBy(*SAMPLE_KEYS).agg(
+        F.first("label").alias("label"), F.first("ids").alias("ids"), F.min("_version").alias("_lo"), F.max("_version").alias("_hi")
+    )
+    return per_sample.where((F.col("_lo") == F.col("_hi")) & good_label()).select(*SAMPLE_KEYS, F.col("label").cast("int").alias("label"), "ids")
+
+
+def line_versions(samples: DataFrame) -> DataFrame:
+    """:func:`ctrcraft.operators.dedupe.key_versions` of samples cut down to label and LIBSVM line."""
+    rows = samples.select(*SAMPLE_KEYS, "label", libsvm_line(F.col("label"), id_set()).alias("line"), content_hash(samples).alias("version"))
+    return key_versions(rows, SAMPLE_KEYS)
 
 
 def quarantine_from_versions(versions: DataFrame) -> DataFrame:
-    """The quarantine report from :func:`ctrcraft.operators.dedupe.key_versions` on (dt, sample_id)."""
+    """The quarantine report from :func:`line_versions`."""
     lab = F.col("_row.label")
     reason = F.when(F.col("rows") >= 2, F.lit("conflict")).when(lab.isNull() | ~lab.isin(0, 1), F.lit("bad_label"))
     return versions.select(*SAMPLE_KEYS, reason.alias("reason"), "rows", "copies").where(F.col("reason").isNotNull())
 
 
-def sample_ids_from_versions(versions: DataFrame, columns: list[str] = SAMPLE_FEATURE_COLUMNS) -> DataFrame:
-    """(dt, sample_id, label, ids) of the accepted samples, from the same versions table."""
-    acc = kept_rows(versions, SAMPLE_KEYS).where(good_label())
-    return acc.select("dt", "sample_id", F.col("label").cast("int").alias("label"), id_set(columns).alias("ids"))
+def lines_from_versions(versions: DataFrame) -> DataFrame:
+    """(dt, sample_id, label, line) of the accepted samples in :func:`line_versions`."""
+    return kept_rows(versions, SAMPLE_KEYS).where(good_label()).select(*SAMPLE_KEYS, F.col("label").cast("int").alias("label"), "line")
 
 
 def quarantine(samples: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from ctrcraft.operators.selection import cap_per_class
 from ctrcraft.schema import CLASS_CAP
 from ctrcraft.sinks.store import done_days, mark_done, read_stored, write_days, write_text_days
 from ctrcraft.sources.tables import days, latest_day, read_table
-from ctrcraft.operators.dedupe import key_versions
-from ctrcraft.sources.workspace import materialize, workspace
+from ctrcraft.sources.workspace import stored, workspace
 
 EXPORT_SCHEMA = "sample_id bigint, label int, line string"
 QUARANTINE_SCHEMA = "sample_id bigint, reason string, rows bigint, copies bigint"
@@ -35,18 +34,18 @@ def export_days(spark: SparkSession, samples: DataFrame, days: list[str], out_ro
     """
     rows = samples.where(F.col("dt").isin(list(days)))
     # One versions table per run feeds both the quarantine and the accepted samples.
-    versions = materialize(key_versions(rows, S.SAMPLE_KEYS))
+    versions = stored(S.line_versions(rows))
     write_days(S.quarantine_from_versions(versions), f"{out_root}/quarantine", days)
-    write_days(S.libsvm_lines(S.sample_ids_from_versions(versions)).select("dt", "sample_id", "label", "line"), f"{out_root}/lines", days)
-    stored = read_stored(spark, f"{out_root}/lines", _schema(spark, EXPORT_SCHEMA)).where(F.col("dt").isin(list(days)))
-    write_text_days(stored, f"{out_root}/libsvm", days, "line")
+    write_days(S.lines_from_versions(versions), f"{out_root}/lines", days)
+    lines = read_stored(spark, f"{out_root}/lines", _schema(spark, EXPORT_SCHEMA)).where(F.col("dt").isin(list(days)))
+    write_text_days(lines, f"{out_root}/libsvm", days, "line")
 
 
 def sample_libsvm_export_job(spark: SparkSession, samples: DataFrame, day: str, out_root: str) -> DataFrame:
     """Export one day of samples as LIBSVM lines; returns the day's (sample_id, label, line)."""
     export_days(spark, samples, [day], out_root)
-    stored = read_stored(spark, f"{out_root}/lines", _schema(spark, EXPORT_SCHEMA))
-    return stored.where(F.col("dt") == day).select("sample_id", "label", "line")
+    lines = read_stored(spark, f"{out_root}/lines", _schema(spark, EXPORT_SCHEMA))
+    return lines.where(F.col("dt") == day).select("sample_id", "label", "line")
 
 
 def export_backfill(spark: SparkSession, samples: DataFrame, out_root: str, progress_root: str, only_days: list[str] | None = None) -> DataFrame:
@@ -135,9 +134,9 @@ def libsvm_read_back_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = read_table(spark, tables_dir, "ctr_samples")
     ws = workspace(spark, tables_dir)
     exported = export_backfill(spark, samples, f"{ws}/export", f"{ws}/progress")
-    ids = S.sample_ids(samples)
-    width = ids.agg(F.max(F.array_max("ids")).alias("m")).first()["m"]
-    width = 1 + (width if width is not None else -1)
+    # Positions ascend from 1, so the last one of a line is its largest id plus one.
+    last = F.regexp_extract("line", " ([0-9]+):1$", 1).try_cast("bigint")
+    width = exported.agg(F.max(last).alias("m")).first()["m"] or 0
     paths = [f"{ws}/export/libsvm/dt={r['dt']}" for r in exported.select("dt").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], "label double, size int, indices array<int>")

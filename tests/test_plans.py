@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ctrcraft.operators import joins
+from ctrcraft.operators import samples as S
 from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.plans import encode_jobs, features, model, recall, samples
 from ctrcraft.sinks.store import done_days
@@ -106,6 +107,14 @@ def test_wide_lookups_are_broadcast_only_if_they_have_few_rows(spark, monkeypatc
     assert hinted(narrow) and hinted(wide.where("k < 10")) and not hinted(wide)
 
 
+def test_exports_shuffle_lines_and_not_the_cells(spark, sf0001):
+    table = read_table(spark, sf0001, "ctr_samples")
+    lines = S.lines_from_versions(S.line_versions(table))
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, S.libsvm_lines(S.sample_ids(table)).collect()))
+    shuffled = _plan(S.line_versions(table)).split("Exchange hashpartitioning")[0]
+    assert "style_clicks" not in shuffled
+
+
 def test_a_backfill_that_fails_keeps_its_finished_days(spark, sf0001, monkeypatch):
     table = read_table(spark, sf0001, "ctr_samples")
     days = ["2026-10-01", "2026-10-02", "2026-10-03", "2026-10-04"]
