@@ -37,14 +37,8 @@ def vectorize(ids: DataFrame, size: int, ids_col: str = "ids", out: str = "featu
 
 
 def vector_indices(vec_col: str) -> F.Column:
-    """Positions of the non-zero entries of a vector column, as ``array<int>``.
-
-    The vector is written as JSON by Spark (its storage struct) and read back, which
-    keeps the work in the JVM. Positions and values are paired with ``zip_with`` so no
-    lambda refers back to the parsed vector.
-    """
-    j = F.to_json(F.struct(F.col(vec_col).alias("v")))
-    v = F.from_json(j, "v struct<type:int,size:int,indices:array<int>,values:array<double>>")["v"]
+    """Positions of the non-zero entries of a vector column, as ``array<int>``."""
+    v = F.unwrap_udt(vec_col)
     sparse = F.zip_with(v["indices"], v["values"], lambda i, x: F.struct(i.alias("i"), x.alias("x")))
     dense = F.transform(v["values"], lambda x, i: F.struct(i.alias("i"), x.alias("x")))
     pairs = F.when(v["type"] == 0, sparse).otherwise(dense)

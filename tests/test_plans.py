@@ -6,11 +6,13 @@ import re
 import tempfile
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ctrcraft.operators import joins
 from ctrcraft.operators import samples as S
 from ctrcraft.operators.joins import broadcast_if_small
+from ctrcraft.operators.model import vector_indices
 from ctrcraft.plans import encode_jobs, features, model, recall, samples
 from ctrcraft.sinks.store import done_days
 from ctrcraft.sources.tables import read_table
@@ -115,6 +117,13 @@ def test_exports_shuffle_lines_and_not_the_cells(spark, sf0001):
     assert "style_clicks" not in shuffled
 
 
+def test_vectors_are_read_without_a_detour_over_json(spark):
+    vectors = spark.createDataFrame([(Vectors.sparse(5, [1, 3], [1.0, 1.0]),), (Vectors.dense([0.0, 1.0, 1.0]),)], ["v"])
+    found = vectors.select(vector_indices("v").alias("at"))
+    assert [r["at"] for r in found.collect()] == [[1, 3], [1, 2]]
+    assert "json" not in _plan(found).lower()
+
+
 def test_a_backfill_that_fails_keeps_its_finished_days(spark, sf0001, monkeypatch):
     table = read_table(spark, sf0001, "ctr_samples")
     days = ["2026-10-01", "2026-10-02", "2026-10-03", "2026-10-04"]
