@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +86,8 @@ def train_day(spark: SparkSession, samples: DataFrame, dictionary: DataFrame, da
     return TrainedModel(model, size, day, scored, counts.get("train", 0), counts.get("test", 0))
 
 
+# Models that are fitted at the same time.
+PARALLEL_FITS = 4
 REGISTRY = "sequence int, version string, completed_at string, run string, strength double"
 
 
@@ -149,11 +153,37 @@ def ctr_train_job(spark: SparkSession, samples: DataFrame, dictionary: DataFrame
     return _evaluate_and_store(spark, tm, model_root, version or day)
 
 
-def _evaluate_and_store(spark: SparkSession, tm: TrainedModel, model_root: str, version: str) -> DataFrame:
+def ctr_train_jobs(spark: SparkSession, samples: DataFrame, dictionary: DataFrame, days: list[str], model_root: str) -> None:
+    """:func:`ctr_train_job` for each of ``days``, with the day as version.
+
+    Some models are fitted at the same time, as one fit alone leaves machines idle between its many short passes.
+    They are stored in the order of ``days``; if a fit fails, the days before it stay stored.
+    """
+
+    def fitted(day: str) -> tuple[TrainedModel, DataFrame]:
+        tm = train_day(spark, samples, dictionary, day)
+        return tm, _evaluated(spark, tm)
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(fitted), day) for day in days]
+        try:
+            for day, fit in zip(days, started, strict=True):
+                tm, metrics = fit.result()
+                store_model(spark, tm, model_root, day, metrics.withColumn("version", F.lit(day)))
+        finally:
+            for fit in started:
+                fit.cancel()
+
+
+def _evaluated(spark: SparkSession, tm: TrainedModel) -> DataFrame:
     hist = list(tm.model.summary.objectiveHistory)
     areas = M.area_metrics(tm.scored).first()
     row = (tm.n_train, tm.n_test, areas["auc_roc"], areas["auc_pr"], float(hist[-1]) if hist else None)
-    out = spark.createDataFrame([row], "n_train bigint, n_test bigint, auc_roc double, auc_pr double, final_loss double")
+    return spark.createDataFrame([row], "n_train bigint, n_test bigint, auc_roc double, auc_pr double, final_loss double")
+
+
+def _evaluate_and_store(spark: SparkSession, tm: TrainedModel, model_root: str, version: str) -> DataFrame:
+    out = _evaluated(spark, tm)
     store_model(spark, tm, model_root, version, out.withColumn("version", F.lit(version)))
     return out
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ctrcraft.operators import model as M
 from ctrcraft.operators import samples as S
-from ctrcraft.plans.model import TrainedModel, ctr_train_job, day_samples, day_width, latest_runs, read_weights, store_model
+from ctrcraft.plans.model import TrainedModel, ctr_train_jobs, day_samples, day_width, latest_runs, read_weights, store_model
 from ctrcraft.sources.tables import latest_day, read_table
 from ctrcraft.sources.workspace import materialize, workspace
 
@@ -90,9 +90,7 @@ def next_day_backtest_job(spark: SparkSession, samples: DataFrame, dictionary: D
     if not versions:
         return spark.createDataFrame([], "model_dt string, test_dt string, samples bigint, clicks bigint, predicted_rate double, auc_roc double")
     there = {r["version"] for r in latest_runs(spark, model_root).collect()}
-    for day in versions:
-        if day not in there:
-            ctr_train_job(spark, samples, dictionary, day, model_root)
+    ctr_train_jobs(spark, samples, dictionary, [day for day in versions if day not in there], model_root)
     scored = M.margins(ids.withColumn("version", eve).where(F.col("version").isin(versions)), read_weights(spark, model_root, versions))
     scored = materialize(scored.withColumn("probability", 1 / (1 + F.exp(-F.col("margin")))))
     rates = scored.groupBy("version", "dt").agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -124,6 +125,16 @@ def test_vectors_are_read_without_a_detour_over_json(spark):
     assert "json" not in _plan(found).lower()
 
 
+def test_models_are_fitted_side_by_side_and_stored_in_order(spark, monkeypatch):
+    both, stored = threading.Barrier(2, timeout=60), []
+    monkeypatch.setattr(model, "train_day", lambda spark, samples, dictionary, day: both.wait())
+    monkeypatch.setattr(model, "_evaluated", lambda spark, tm: spark.range(1))
+    monkeypatch.setattr(model, "store_model", lambda spark, tm, root, version, metrics: stored.append(version))
+    days = ["2026-10-02", "2026-10-01", "2026-10-03", "2026-10-02"]
+    model.ctr_train_jobs(spark, None, None, days, "")
+    assert stored == days
+
+
 def test_a_backfill_that_fails_keeps_its_finished_days(spark, sf0001, monkeypatch):
     table = read_table(spark, sf0001, "ctr_samples")
     days = ["2026-10-01", "2026-10-02", "2026-10-03", "2026-10-04"]
