@@ -16,6 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ctrcraft.operators.joins import broadcast_if_small
 from ctrcraft.operators.ranks import running_totals
@@ -49,12 +50,18 @@ def fit_logistic(train: DataFrame, features: str = "features", label: str = "lab
     """Binary logistic regression with intercept and standardised features.
 
     ``strength`` is that of an L1 penalty on the weights of the standardised features; 0 means none.
+    The fit summarises the rows before it keeps them in its own form. They are held on disk until then, so
+    that vectors are built once and memory stays free for what every iteration reads.
     """
     lr = LogisticRegression(
         featuresCol=features, labelCol=label, maxIter=MAX_ITER, tol=TOLERANCE,
         regParam=strength, elasticNetParam=1.0, standardization=True, fitIntercept=True, family="binomial",
     )
-    return lr.fit(train.withColumn(label, F.col(label).cast("double")))
+    rows = train.select(features, F.col(label).cast("double").alias(label)).persist(StorageLevel.DISK_ONLY)
+    try:
+        return lr.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predictions(model: LogisticRegressionModel, rows: DataFrame, keep: list[str]) -> DataFrame:

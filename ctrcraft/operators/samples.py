@@ -34,7 +34,7 @@ def cell_ids(cell) -> Column:
 
 def id_set(columns: list[str] = SAMPLE_FEATURE_COLUMNS) -> Column:
     """Distinct ids of all the cells, ascending; '-1' and NULL cells add nothing."""
-    return F.array_sort(F.array_distinct(F.flatten(F.array(*[F.coalesce(cell_ids(F.col(c)), F.array().cast("array<bigint>")) for c in columns]))))
+    return F.sort_array(F.array_distinct(F.flatten(F.array(*[F.coalesce(cell_ids(F.col(c)), F.array().cast("array<bigint>")) for c in columns]))))
 
 
 def content_hash(samples: DataFrame) -> Column:

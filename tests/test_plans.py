@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ctrcraft.operators import joins
 from ctrcraft.operators import samples as S
 from ctrcraft.operators.joins import broadcast_if_small
-from ctrcraft.operators.model import vector_indices
+from ctrcraft.operators.model import fit_logistic, vector_indices, vectorize
 from ctrcraft.plans import encode_jobs, features, model, recall, samples
 from ctrcraft.sinks.store import done_days
 from ctrcraft.sources.tables import read_table
@@ -152,3 +152,15 @@ def test_a_backfill_that_fails_keeps_its_finished_days(spark, sf0001, monkeypatc
     fail = False
     samples.export_backfill(spark, table, f"{root}/out", f"{root}/progress", days)
     assert exported == days
+
+
+def test_a_fit_builds_its_rows_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    def label(i: int) -> int:
+        built.add(1)
+        return i % 2
+
+    rows = spark.range(60).select(F.array(F.col("id") % 3).alias("ids"), F.udf(label, "int")("id").alias("label"))
+    fitted = fit_logistic(vectorize(rows, 3))
+    assert fitted.numFeatures == 3 and built.value == 60
